@@ -735,3 +735,28 @@ SELECT k.building_id, k.meter, k.timestamp, k.meter_reading, ln(1 + k.meter_read
   CAST(month(k.timestamp) AS INTEGER) AS month
 FROM kept k LEFT JOIN filled f USING (site_id, timestamp)
 """
+
+
+# Named jobs of this module, in the order they are documented.
+JOBS = [
+    "meter_daily_totals",
+    "meter_weekly_mean",
+    "meter_coverage_report",
+    "meter_flat_runs",
+    "meter_zero_run_flags",
+    "meter_log_difference",
+    "meter_error_by_group",
+    "meter_exclusion_rules",
+    "cap_by_group_quantile",
+    "building_meter_signature",
+    "building_features",
+    "holiday_flag",
+    "weather_hourly_repair",
+    "weather_rolling_trailing",
+    "weather_null_profile",
+    "weather_calendar_impute",
+    "weather_weighted_window_impute",
+    "wind_classes",
+    "local_time_shift",
+    "energy_training_table",
+]

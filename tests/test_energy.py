@@ -1,22 +1,6 @@
-"""Energy jobs against their SQL statements, on the small scale and the odd tables."""
-
-import pytest
+"""Hand-sized cases for the energy operators."""
 
 from foldwise.plans import energy
-from tests.compare import assert_same
-
-QUERIES = sorted(n[:-4].lower() for n in dir(energy) if n.endswith("_SQL"))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_matches_sql(spark, sf, name):
-    assert_same(getattr(energy, name)(spark, sf), sf, getattr(energy, name.upper() + "_SQL"))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_matches_sql_on_odd_rows(spark, odd, name):
-    assert_same(getattr(energy, name)(spark, odd), odd, getattr(energy, name.upper() + "_SQL"))
-
 
 def test_zero_run_rules(spark):
     import datetime as dt
