@@ -86,3 +86,23 @@ def hash_key(seed: int | str, id_col: str) -> Column:
     Independent of partitioning and of row order, unlike ``rand(seed)``.
     """
     return F.xxhash64(F.lit(str(seed)), F.col(id_col))
+
+
+def dense_index(values: DataFrame, col: str, name: str = "index", partitions: int = 64
+                ) -> DataFrame:
+    """Zero-based position of each distinct non-null value of ``col`` in sorted
+    (binary, i.e. code-point) order.
+
+    The vocabulary is range-partitioned and sorted inside each partition; each value's
+    position is its partition's offset (from a table of one count per partition)
+    plus its place within the partition, so no task holds the whole vocabulary.
+    """
+    vocab = values.select(col).where(F.col(col).isNotNull()).distinct()
+    ordered = vocab.repartitionByRange(partitions, col).sortWithinPartitions(col)
+    tagged = ordered.select(col, F.spark_partition_id().alias("__pid"),
+                            F.monotonically_increasing_id().alias("__mid"))
+    sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__m0"))
+    wo = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__pid", "__m0", F.coalesce(F.sum("__n").over(wo), F.lit(0)).alias("__off"))
+    out = tagged.join(F.broadcast(offsets), "__pid")
+    return out.select(col, (F.col("__off") + F.col("__mid") - F.col("__m0")).cast("int").alias(name))
