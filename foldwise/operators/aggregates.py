@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import guarded_pearson
 from foldwise.operators.ranks import running_totals
 
 
@@ -101,17 +100,26 @@ def histogram(df: DataFrame, keys: Sequence[str], col: str, lo: float, hi: float
 
 
 def correlation_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns from one wide aggregate."""
-    aggs = []
+    """Pearson correlation of every ordered pair of columns, in long form.
+
+    The Gramian is tree-aggregated by MLlib over complete rows; only the
+    ``len(cols)`` square matrix reaches the driver.  A constant column gives null.
+    """
+    import math
+
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    vec = VectorAssembler(inputCols=list(cols), outputCol="__v", handleInvalid="skip").transform(
+        df.select(*[F.col(c).cast("double") for c in cols]))
+    m = Correlation.corr(vec, "__v", "pearson").first()[0].toArray()
+    rows = []
     for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            aggs.append(guarded_pearson(a, b).alias(f"{a}|{b}"))
-    wide = df.agg(*aggs)
-    names = [f"{a}|{b}" for i, a in enumerate(cols) for b in cols[i + 1:]]
-    longf = wide.unpivot([], names, "pair", "corr")
-    ab = longf.select(F.split("pair", r"\|")[0].alias("a"), F.split("pair", r"\|")[1].alias("b"),
-                      "corr")
-    return ab.unionByName(ab.select(F.col("b").alias("a"), F.col("a").alias("b"), "corr"))
+        for j, b in enumerate(cols):
+            if i != j:
+                v = float(m[i, j])
+                rows.append((a, b, None if math.isnan(v) else v))
+    return df.sparkSession.createDataFrame(rows, "a string, b string, corr double")
 
 
 def group_relative(df: DataFrame, keys: Sequence[str], col: str, prefix: str) -> DataFrame:
