@@ -40,9 +40,14 @@ def sorted_quantile(s: Column, q: float) -> Column:
 
 
 def l2_normalize(a: Column) -> Column:
-    """Divide by the Euclidean norm; a zero vector stays zero."""
-    norm = F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.transform(a, lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)))
+    """Divide by the Euclidean norm; a zero vector stays zero.
+
+    The norm is the aggregate's accumulator and the division happens in its finish
+    step, so it is computed once per array rather than once per element.
+    """
+    return F.aggregate(
+        a, F.lit(0.0).cast("double"), lambda acc, x: acc + x * x,
+        lambda ss: F.transform(a, lambda x: F.when(ss > 0, x / F.sqrt(ss)).otherwise(F.lit(0.0))))
 
 
 def softmax(a: Column) -> Column:

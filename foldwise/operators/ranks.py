@@ -106,3 +106,25 @@ def dense_index(values: DataFrame, col: str, name: str = "index", partitions: in
     offsets = sizes.select("__pid", "__m0", F.coalesce(F.sum("__n").over(wo), F.lit(0)).alias("__off"))
     out = tagged.join(F.broadcast(offsets), "__pid")
     return out.select(col, (F.col("__off") + F.col("__mid") - F.col("__m0")).cast("int").alias(name))
+
+
+def group_positions(df: DataFrame, group: str, id_col: str, seed: int | str, name: str = "pos",
+                    salts: int = 64) -> DataFrame:
+    """Zero-based pseudo-random position of each row within its group, plus the group size.
+
+    Rows are spread over ``salts`` hash buckets per group; a table of one count per
+    (group, bucket) gives each bucket its offset, and rows are numbered inside their
+    bucket only.  A group holding a large share of all rows is therefore numbered by
+    ``salts`` tasks, never one.  Adds ``name`` and ``{name}_n`` (the group size).
+    """
+    h = F.xxhash64(F.lit(f"{seed}:pos"), F.col(id_col))
+    tagged = df.withColumns({"__gp_h": h, "__gp_b": F.pmod(h, F.lit(salts))})
+    counts = tagged.groupBy(group, "__gp_b").agg(F.count(F.lit(1)).alias("__gp_c"))
+    wo = Window.partitionBy(group).orderBy("__gp_b").rowsBetween(Window.unboundedPreceding, -1)
+    wt = Window.partitionBy(group)
+    offsets = counts.select(group, "__gp_b", F.coalesce(F.sum("__gp_c").over(wo), F.lit(0)).alias("__gp_off"),
+                            F.sum("__gp_c").over(wt).alias(f"{name}_n"))
+    wi = Window.partitionBy(group, "__gp_b").orderBy("__gp_h", id_col)
+    out = tagged.join(offsets, [group, "__gp_b"])
+    out = out.withColumn(name, (F.col("__gp_off") + F.row_number().over(wi) - 1).cast("long"))
+    return out.drop("__gp_h", "__gp_b", "__gp_off")
