@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foldwise.functions import weather as wx
 from foldwise.operators import joins, repair, windows
 from foldwise.operators.ranks import ordinal_rank
 from foldwise.sources.tables import distinct_on, load
@@ -760,3 +761,102 @@ JOBS = [
     "local_time_shift",
     "energy_training_table",
 ]
+
+
+# ---------------------------------------------------------------- weather extras
+
+def comfort_indices(w: DataFrame) -> DataFrame:
+    """Humidity, heat index, wind chill, feels-like temperature, wind load and dew spread.
+
+    Wind load is the dynamic pressure of the wind on a surface, 0.5 * rho * v^2 (Pa)
+    with sea-level air density 1.225 kg/m3; dew spread is air minus dew temperature.
+    """
+    t, d, v = F.col("air_temperature"), F.col("dew_temperature"), F.col("wind_speed")
+    rh = wx.relative_humidity(t, d)
+    return w.withColumns({
+        "relative_humidity": rh,
+        "heat_index_f": wx.heat_index(t, rh),
+        "wind_chill_f": wx.wind_chill(t, v),
+        "feels_like_f": wx.feels_like(t, rh, v),
+        "wind_load": 0.5 * 1.225 * v * v,
+        "dew_spread": t - d,
+    })
+
+
+def weather_comfort_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comfort and load indices for every distinct weather row."""
+    out = comfort_indices(weather(spark, data_dir))
+    return out.select("site_id", "timestamp", "air_temperature", "dew_temperature", "wind_speed",
+                      "relative_humidity", "heat_index_f", "wind_chill_f", "feels_like_f", "wind_load",
+                      "dew_spread")
+
+
+def float_fit(df: DataFrame, cols, max_loss: float = 1e-3, avg_loss: float = 1e-3) -> DataFrame:
+    """Whether each double column survives a cast to float within both error limits
+    with the same null and distinct counts.
+
+    One unpivot to (column, value) and one grouped aggregate: the relative error
+    |x - float(x)| / max(|x|, 1e-12) over non-null values, and the counts before and
+    after the cast.
+    """
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in cols])).alias("__v"))
+    long = long.select("__v.column", "__v.x").withColumn("y", F.col("x").cast("float").cast("double"))
+    err = F.abs(F.col("x") - F.col("y")) / F.greatest(F.abs(F.col("x")), F.lit(1e-12))
+    agg = long.groupBy("column").agg(
+        F.max(err).alias("max_error"), F.avg(err).alias("mean_error"),
+        F.count_if(F.col("x").isNull()).alias("__nx"), F.count_if(F.col("y").isNull()).alias("__ny"),
+        F.count_distinct("x").alias("__dx"), F.count_distinct("y").alias("__dy"))
+    ok = ((F.col("max_error") <= max_loss) & (F.col("mean_error") <= avg_loss)
+          & (F.col("__nx") == F.col("__ny")) & (F.col("__dx") == F.col("__dy")))
+    return agg.select("column", "max_error", "mean_error",
+                      F.when(ok, F.lit("float")).otherwise(F.lit("double")).alias("chosen"))
+
+
+def downcast_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Narrowest float type per weather column within the error limits."""
+    return float_fit(load(spark, data_dir, "site_weather"), WEATHER_COLS)
+
+
+def _float_fit_sql(c: str) -> str:
+    e = f"abs({c} - CAST(CAST({c} AS FLOAT) AS DOUBLE)) / greatest(abs({c}), 1e-12)"
+    return f"""SELECT '{c}' AS "column", max({e}) AS max_error, avg({e}) AS mean_error,
+      count(DISTINCT {c}) = count(DISTINCT CAST({c} AS FLOAT)) AS same_distinct FROM site_weather"""
+
+
+DOWNCAST_CHECKED_SQL = "SELECT \"column\", max_error, mean_error, CASE WHEN max_error <= 1e-3 AND " \
+    "mean_error <= 1e-3 AND same_distinct THEN 'float' ELSE 'double' END AS chosen FROM (" + \
+    " UNION ALL ".join(_float_fit_sql(c) for c in WEATHER_COLS) + ")"
+
+
+def seasonal_fill(df: DataFrame, keys, ts: str, col: str, period: int = 24, max_missing: float = 0.4,
+                  digits: int = 1) -> DataFrame:
+    """Fill gaps of an hourly series around its daily profile.
+
+    The series is put on a complete hourly grid; the mean of each phase (hour of the
+    period) is removed, the residual is interpolated linearly in time, and the phase
+    mean is added back, rounded half to even.  Only series with less than
+    ``max_missing`` of their grid missing are filled; the others keep their gaps.
+    """
+    grid = repair.complete_time_grid(df.select(*keys, ts, col), list(keys), ts, "1 hour")
+    phase = F.pmod(F.floor(F.expr(f"timestampdiff(HOUR, {YEAR_START}, {ts})")), F.lit(period))
+    grid = grid.withColumn("__phase", phase)
+    wp = Window.partitionBy(*keys, "__phase")
+    ws = Window.partitionBy(*keys)
+    grid = grid.withColumns({
+        "__pm": F.avg(col).over(wp),
+        "__miss": F.avg(F.col(col).isNull().cast("double")).over(ws),
+    }).withColumn("__res", F.col(col) - F.col("__pm"))
+    pos = F.expr(f"timestampdiff(HOUR, {YEAR_START}, {ts})")
+    filled = repair.interpolate_linear(grid, list(keys), pos, ["__res"])
+    value = F.bround(F.col("__pm") + F.col("__res"), digits)
+    out = filled.withColumn(
+        "filled", F.when(F.col(col).isNotNull(), F.col(col))
+        .when(F.col("__miss") < max_missing, value))
+    return out.withColumnRenamed("__miss", "missing_share").drop("__phase", "__pm", "__res")
+
+
+def seasonal_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly air temperature per site with gaps filled around the daily profile."""
+    out = seasonal_fill(weather(spark, data_dir), ["site_id"], "timestamp", "air_temperature")
+    return out.select("site_id", "timestamp", "observed", "air_temperature", "filled", "missing_share")

@@ -8,7 +8,7 @@ narrow transformation with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.sources.tables import load, readable_episodes
@@ -140,3 +140,88 @@ JOBS = [
     "replay_filter_sequences",
     "replay_latest_per_submission",
 ]
+
+
+# ---------------------------------------------------------------- per-arm state
+
+DECAY = 0.97
+
+
+def arm_history(flat: DataFrame, decay: float = DECAY, recent: int = 10) -> DataFrame:
+    """Running per-arm state of both agents, one row per (episode, round, agent) for
+    the arm that agent pulled, after both pulls of the round are counted.
+
+    For the pulled arm: own pulls, successes ``s`` and failures ``f``, the other
+    agent's pulls ``o`` and ``t = s + f + o``; the discounted cumulative success
+    (running sum of reward * decay^t over own pulls) and ``s * decay^t``; the own
+    success ratio and the other's pull ratio ``o / (round + 1)``; how many rounds in a
+    row the other agent has pulled this arm; three estimates of the arm's value;
+    pulls of the arm by each agent in the last ``recent`` rounds, the mean of the
+    agent's last ``recent`` rewards on it; and, as target, the arm's payout level.
+
+    Every window is partitioned by episode (and arm or agent), so a task holds at most
+    one match; all windows on (episode, arm) share one sort.
+    """
+    d = F.lit(decay)
+    me0 = F.col("agent") == 0
+    by_arm = Window.partitionBy("episode_id", "action").orderBy("round")
+    upto = by_arm.rangeBetween(Window.unboundedPreceding, 0)
+    last_n = by_arm.rangeBetween(-(recent - 1), 0)
+    x = flat.withColumns({
+        "__n0": F.sum(me0.cast("int")).over(upto),
+        "__n1": F.sum((~me0).cast("int")).over(upto),
+        "__s0": F.sum(F.when(me0, F.col("reward")).otherwise(0)).over(upto),
+        "__s1": F.sum(F.when(~me0, F.col("reward")).otherwise(0)).over(upto),
+        "__r0": F.sum(me0.cast("int")).over(last_n),
+        "__r1": F.sum((~me0).cast("int")).over(last_n),
+    })
+    own_n = F.when(me0, F.col("__n0")).otherwise(F.col("__n1"))
+    x = x.withColumns({
+        "own_pulls": own_n,
+        "successes": F.when(me0, F.col("__s0")).otherwise(F.col("__s1")),
+        "other_pulls": F.when(me0, F.col("__n1")).otherwise(F.col("__n0")),
+        "recent_own_pulls": F.when(me0, F.col("__r0")).otherwise(F.col("__r1")),
+        "recent_other_pulls": F.when(me0, F.col("__r1")).otherwise(F.col("__r0")),
+    }).withColumn("failures", F.col("own_pulls") - F.col("successes"))
+    x = x.withColumn("total_pulls", F.col("successes") + F.col("failures") + F.col("other_pulls"))
+    dt = F.pow(d, F.col("total_pulls"))
+    own_arm = Window.partitionBy("episode_id", "agent", "action").orderBy("round")
+    x = x.withColumns({
+        "disc_cum_success": F.sum(F.col("reward") * dt).over(
+            own_arm.rowsBetween(Window.unboundedPreceding, 0)),
+        "disc_total_success": F.col("successes") * dt,
+        "recent_reward": F.coalesce(F.avg("reward").over(own_arm.rowsBetween(-(recent - 1), 0)), F.lit(0.0)),
+    })
+    # Run length of each agent's current choice, then the other agent's run on this arm.
+    by_agent = Window.partitionBy("episode_id", "agent").orderBy("round")
+    changed = (F.lag("action").over(by_agent) != F.col("action")) | F.lag("action").over(by_agent).isNull()
+    runs = (flat.select("episode_id", "round", "agent", "action")
+            .withColumn("__new", changed.cast("int"))
+            .withColumn("__run", F.sum("__new").over(by_agent.rowsBetween(Window.unboundedPreceding, 0))))
+    runs = runs.withColumn("__len", F.row_number().over(
+        Window.partitionBy("episode_id", "agent", "__run").orderBy("round")))
+    other = runs.select("episode_id", "round", (1 - F.col("agent")).alias("agent"),
+                        F.col("action").alias("__other_action"), F.col("__len").alias("__other_len"))
+    x = x.join(other, ["episode_id", "round", "agent"], "left")
+    x = x.withColumn("repeat", F.when(F.col("__other_action") == F.col("action"), F.col("__other_len"))
+                     .otherwise(F.lit(0)))
+    s, f, o, t = (F.col(c) for c in ("successes", "failures", "other_pulls", "total_pulls"))
+    base = s - f + o - F.when(o > 0, F.lit(1.5)).otherwise(F.lit(0.0))
+    own_ratio = F.coalesce(F.try_divide(s, s + f), F.lit(0.0))
+    x = x.withColumns({
+        "own_ratio": own_ratio,
+        "other_ratio": o / (F.col("round") + 1),
+        "estimate_1": base / t,
+        "estimate_2": (base + F.col("repeat")) / t * dt,
+        "estimate_3": own_ratio * dt,
+    })
+    return x.select("episode_id", "round", "agent", F.col("action").alias("arm"), "own_pulls",
+                    "successes", "failures", "other_pulls", "total_pulls", "disc_cum_success",
+                    "disc_total_success", "own_ratio", "other_ratio", "repeat", "estimate_1",
+                    "estimate_2", "estimate_3", "recent_own_pulls", "recent_other_pulls",
+                    "recent_reward", F.col("threshold").alias("target"))
+
+
+def replay_arm_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of the bandit model: per-arm running state over each readable match."""
+    return arm_history(flat_steps(readable_episodes(spark, data_dir)))
