@@ -7,7 +7,7 @@ from foldwise.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", 4)
+    s = build_session("local[4]", 4, extra={"spark.driver.memory": "4g"})
     yield s
     s.stop()
 
