@@ -1 +1,2 @@
-"""Incremental jobs on Structured Streaming: online era scoring, per-arm state, refresh."""
+"""Incremental jobs on Structured Streaming: online era scoring, history refresh
+and per-arm bandit state."""
