@@ -89,3 +89,26 @@ def test_normalized_vectors_have_unit_norm(spark, sf):
     for r in out:
         n = float(np.linalg.norm(r["vector"]))
         assert abs(n - 1.0) < 1e-9 or n == 0.0
+
+
+def test_adjusted_rand_matches_pair_counting(spark):
+    import itertools
+    import random
+    rng = random.Random(4)
+    a = [rng.randrange(3) for _ in range(60)]
+    b = [x if rng.random() < 0.7 else rng.randrange(4) for x in a]
+    got = E.adjusted_rand(spark.createDataFrame(list(zip(a, b)), "a int, b int"), "a", "b").first()["ari"]
+    n = len(a)
+    same_a = [a[i] == a[j] for i, j in itertools.combinations(range(n), 2)]
+    same_b = [b[i] == b[j] for i, j in itertools.combinations(range(n), 2)]
+    index = sum(x and y for x, y in zip(same_a, same_b))
+    sa, sb, tot = sum(same_a), sum(same_b), len(same_a)
+    expected = sa * sb / tot
+    assert abs(got - (index - expected) / ((sa + sb) / 2 - expected)) < 1e-12
+
+
+def test_cluster_count_picks_one(spark, sf):
+    out = E.choose_cluster_count(spark, sf, ks=(2, 3, 4)).collect()
+    assert [r["k"] for r in out] == [2, 3, 4]
+    assert sum(r["chosen"] for r in out) == 1
+    assert all(-1.0 <= r["ari"] <= 1.0 for r in out)
