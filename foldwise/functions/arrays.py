@@ -22,11 +22,22 @@ def array_mean(a: Column) -> Column:
 
 
 def array_std(a: Column, ddof: int = 1) -> Column:
-    """Standard deviation of an array (sample with ``ddof=1``, population with 0)."""
-    m = array_mean(a)
-    ss = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + (x - m) * (x - m))
-    n = F.size(a)
-    return F.when(n - ddof > 0, F.sqrt(ss / (n - ddof)))
+    """Standard deviation of an array (sample with ``ddof=1``, population with 0).
+
+    One pass of Welford's update (count, mean, sum of squared deviations), so the
+    mean is not recomputed for every element.
+    """
+    zero = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("m"), F.lit(0.0).alias("s"))
+
+    def step(acc, x):
+        n = acc["n"] + 1
+        m = acc["m"] + (x - acc["m"]) / n
+        return F.struct(n.alias("n"), m.alias("m"), (acc["s"] + (x - acc["m"]) * (x - m)).alias("s"))
+
+    def finish(acc):
+        return F.when(acc["n"] - ddof > 0, F.sqrt(acc["s"] / (acc["n"] - ddof)))
+
+    return F.aggregate(a, zero, step, finish)
 
 
 def sorted_quantile(s: Column, q: float) -> Column:

@@ -112,3 +112,23 @@ def test_cluster_count_picks_one(spark, sf):
     assert [r["k"] for r in out] == [2, 3, 4]
     assert sum(r["chosen"] for r in out) == 1
     assert all(-1.0 <= r["ari"] <= 1.0 for r in out)
+
+
+def test_numpy_pair_features_match_spark(spark):
+    rng = np.random.default_rng(8)
+    q = rng.normal(size=16).round(1)
+    x = rng.normal(size=(5, 16)).round(1)
+    x[0, :4] = q[:4]  # some exact zeros in the difference
+    rows = [(i, [float(v) for v in q], [float(v) for v in x[i]]) for i in range(5)]
+    df = spark.createDataFrame(rows, "i int, a array<double>, b array<double>")
+    got = sorted(vectors.with_pair_summary(df, "a", "b").collect(), key=lambda r: r["i"])
+    expect = vectors.pair_summary_numpy(q, x)
+    for r, e in zip(got, expect):
+        assert np.allclose([r[n] for n in vectors.PAIR_FEATURES], e, atol=1e-12)
+
+
+def test_retrieval_classify_scores_every_query(spark, sf):
+    out = E.retrieval_classify(spark, sf).collect()
+    q = E.query_side(E.usable(spark, sf)).count()
+    assert len(out) == q
+    assert all(0.0 <= r["score_0"] <= 1.0 and 0.0 <= r["score_1"] <= 1.0 for r in out)
