@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files go when nothing refers to their frames any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -38,18 +40,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder, creating a local one only when unset.
+    """Return the folder that checkpoints go to; make a local one only where none is set.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder that survives the loss
-    of any executor; it is always used as given.  Only a session without the setting
-    (a test or a laptop) gets a fresh folder of its own.
+    A folder already set on the context or named by ``spark.checkpoint.dir`` is used as it
+    is: on a cluster that folder is shared and survives the loss of any executor.  Only a
+    local session (a test or a laptop) gets a fresh folder of its own; a cluster without
+    the setting is an error, because executors cannot read each other's temporary folders.
     """
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="foldwise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    context.setCheckpointDir(current)
+    return context.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
