@@ -75,3 +75,12 @@ def whole_groups(key: str, work: Callable[[pd.DataFrame], pd.DataFrame | None]
             if out is not None:
                 yield out
     return run
+
+
+def join_few(df: DataFrame, few: DataFrame, on: str | list[str], how: str = "left", limit: int = 100_000) -> DataFrame:
+    """Join a large table with one that is usually short, without moving the large one.
+
+    ``few`` must be materialized.  It is counted and sent to every executor up to ``limit``
+    rows; beyond that both sides are shuffled on the key, with the same result.
+    """
+    return df.join(F.broadcast(few) if few.count() <= limit else few, on, how)
