@@ -10,7 +10,7 @@ inside each task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil, log2
 
 import numpy as np
@@ -24,7 +24,7 @@ from foldwise.session import cut_lineage
 #: Projected dimensions (even, for the closed form below) and the certainty of the stopping test.
 DIMENSIONS, CERTAINTY = 8, 0.98
 #: Vectors per block, the unit of a task's work, and per leaf of the tree inside it.
-BLOCK, LEAF = 2048, 64
+BLOCK, LEAF = 2048, 256
 #: The upper tree is fitted on at most this many vectors and has at most so many levels.
 SAMPLE, LEVELS = 20_000, 10
 
@@ -84,40 +84,51 @@ def _stacked(column: pd.Series, width: int) -> np.ndarray:
     return np.stack([np.pad(np.asarray(v, np.float64), (0, width - len(v))) for v in column])
 
 
-def _search(width: int, k: int):
-    """For whole blocks: the ``k`` nearest ids that each query finds among the block's vectors."""
+def search_block(vectors: np.ndarray, first: np.ndarray, queries: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(query, vector)`` places of the up to ``k`` nearest vectors of a block that each query finds.
+
+    In each turn every query looks at its next leaf, nearest projection first, until the
+    chi-square test says that no leaf left can hold anything nearer than what it has, or
+    than its bound.  Queries at the same leaf are scored together.
+    """
+    near, own, look = unit(vectors), unit(queries), projection(vectors.shape[1])
+    tree = KdTree(near @ look, max(0, ceil(log2(len(near) / LEAF))))
+    cells = tree.cells(near @ look)
+    order = np.argsort(cells, kind="stable")
+    starts = np.searchsorted(cells[order], np.arange(2**tree.levels + 1))
+    far = np.stack([box_distance(point, tree.low, tree.high) for point in own @ look])
+    turns, best, open_ = np.argsort(far, axis=1), bounds.copy(), np.ones(len(own), bool)
+    scores, places = np.full((len(own), k), -np.inf), np.full((len(own), k), -1)
+    for leaves in turns.T:
+        open_ &= chi_square(far[np.arange(len(own)), leaves] / np.maximum(best, 1e-12)) < CERTAINTY
+        for leaf in np.unique(leaves[open_]):
+            who, new = np.flatnonzero(open_ & (leaves == leaf)), order[starts[leaf] : starts[leaf + 1]]
+            s = np.hstack([scores[who], own[who] @ near[new].T])
+            at = np.hstack([places[who], np.broadcast_to(new, (len(who), len(new)))])
+            top = np.argpartition(-s, k - 1, axis=1)[:, :k]
+            last = np.take_along_axis(s, top, 1).min(axis=1)
+            for i in np.flatnonzero((s >= last[:, None] - 1e-12).sum(axis=1) > k):  # ties go to smaller ids
+                top[i] = np.lexsort((first[at[i]], -s[i].round(12)))[:k]
+            scores[who], places[who] = np.take_along_axis(s, top, 1), np.take_along_axis(at, top, 1)
+            best[who] = np.minimum(best[who], np.maximum(2 - 2 * last, 0))
+    found = (places >= 0) & (2 - 2 * scores <= bounds[:, None] + 1e-9)
+    return np.nonzero(found)[0], places[found]
+
+
+def _search(width: int, k: int) -> Callable[[pd.DataFrame], pd.DataFrame | None]:
+    """For whole blocks of vectors and queries: the ids that the queries find, with their scores."""
     def work(rows: pd.DataFrame) -> pd.DataFrame | None:
         out = []
         for _, block in rows.groupby("block", sort=False):
             asked = block["asked"].notna().to_numpy()
             if asked.all() or not asked.any():
                 continue
-            ids = block["ids"][~asked].to_list()
-            vectors, asking = _stacked(block["vector"][~asked], width), _stacked(block["vector"][asked], width)
-            near, look = unit(vectors), projection(width)
-            tree = KdTree(near @ look, max(0, ceil(log2(len(near) / LEAF))))
-            cells = tree.cells(near @ look)
-            order = np.argsort(cells, kind="stable")
-            near, starts = near[order], np.searchsorted(cells[order], np.arange(2**tree.levels + 1))
-            for who, query, bound in zip(block["asked"][asked], asking, block["bound"][asked], strict=True):
-                own = unit(query[None])[0]
-                far = box_distance(own @ look, tree.low, tree.high)
-                places, scores, best = np.empty(0, np.int64), np.empty(0), bound
-                for leaf in np.argsort(far):
-                    if chi_square(far[leaf] / max(best, 1e-12)) >= CERTAINTY:
-                        break
-                    new = np.arange(starts[leaf], starts[leaf + 1])
-                    places, scores = np.r_[places, new], np.r_[scores, near[new] @ own]
-                    if len(places) > k:  # a little more than k, so that rounding decides nothing
-                        kept = scores >= np.partition(scores, -k)[-k] - 1e-9
-                        places, scores = places[kept], scores[kept]
-                    if len(places) >= k:
-                        best = min(best, max(2 - 2 * np.partition(scores, -k)[-k], 0.0))
-                for place in order[places]:
-                    found = vectors[place]
-                    score = float((query * found).sum() / (np.sqrt((query**2).sum()) * np.sqrt((found**2).sum())))
-                    out += [(int(who), int(i), score) for i in ids[place]]
-        return pd.DataFrame(out, columns=["asked", "id", "score"]) if out else None
+            vectors, queries, ids = _stacked(block["vector"][~asked], width), _stacked(block["vector"][asked], width), block["ids"][~asked]
+            who, at = search_block(vectors, np.array([i[0] for i in ids]), queries, block["bound"][asked].to_numpy(), k)
+            length = lambda v: np.sqrt((v * v).sum(axis=1))
+            score = (queries[who] * vectors[at]).sum(axis=1) / (length(queries)[who] * length(vectors)[at])
+            out.append(pd.DataFrame({"asked": block["asked"][asked].to_numpy(np.int64)[who], "id": ids.to_numpy()[at], "score": score}))
+        return pd.concat(out).explode("id") if out else None
     return work
 
 
