@@ -29,6 +29,12 @@ def repeated_words(words: Column) -> Column:
     Windows are hashed and sorted with their places, so repeats stand side by side; sorted
     again by place, each repeated window adds the words that the one before did not cover.
     """
+    # The optimizer may put the expression behind ``words`` into this one, for a filter above;
+    # within the lambda it is a name, so a text is split once and not once per window.
+    return F.transform(F.array(words), _repeated)[0]
+
+
+def _repeated(words: Column) -> Column:
     windows = F.when(F.size(words) > 3, F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.struct(
         F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))))
     by_hash = F.sort_array(windows)
