@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwise.session import cut_lineage
+
 _GROUP = "__rt_group"
 _BUCKET = "__rt_bucket"
 _EDGES = "__rt_edges"
@@ -95,12 +97,13 @@ def dense_index(values: DataFrame, col: str, name: str = "index", partitions: in
 
     The vocabulary is range-partitioned and sorted inside each partition; each value's
     position is its partition's offset (from a table of one count per partition)
-    plus its place within the partition, so no task holds the whole vocabulary.
+    plus its place within the partition, so no task holds the whole vocabulary.  The
+    sorted vocabulary is materialized: offsets and places must see the same partitions.
     """
     vocab = values.select(col).where(F.col(col).isNotNull()).distinct()
     ordered = vocab.repartitionByRange(partitions, col).sortWithinPartitions(col)
-    tagged = ordered.select(col, F.spark_partition_id().alias("__pid"),
-                            F.monotonically_increasing_id().alias("__mid"))
+    tagged = cut_lineage(ordered.select(col, F.spark_partition_id().alias("__pid"),
+                                        F.monotonically_increasing_id().alias("__mid")))
     sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__m0"))
     wo = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__pid", "__m0", F.coalesce(F.sum("__n").over(wo), F.lit(0)).alias("__off"))

@@ -449,7 +449,8 @@ def _knn_group(cols, k):
         train = pdf[pdf["__train"]].sort_values("row_id")
         test = pdf[~pdf["__train"]]
         if len(test) == 0:
-            return pd.DataFrame({"row_id": [], "n_neighbors": [], "pred": []})
+            return pd.DataFrame({"row_id": pd.Series(dtype=object), "n_neighbors": pd.Series(dtype="int32"),
+                                 "pred": pd.Series(dtype=float)})
         if len(train) == 0:
             return pd.DataFrame({"row_id": test["row_id"].to_numpy(), "n_neighbors": 0, "pred": None})
         a = train[cols].to_numpy(dtype=float)
