@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark import TaskContext
@@ -23,26 +25,53 @@ _FIELDS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 MERGE_ROWS = 250_000
 
 
+class _Seen(dict):
+    """Token ids by word; words looked up for the first time are noted and get None."""
+
+    def __init__(self):
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> None:
+        self.new.append(word)
+        self[word] = None
+
+
 class WordTokens:
     """Token ids of texts, as little-endian 32-bit bytes, remembered word by word.
 
-    Suits tokenizers that drop white space and never join characters across it: the ids of
-    a text are then those of its words.  Forgets everything once ``limit`` words are known,
-    so memory stays bounded.
+    Suits tokenizers that ignore the case of letters, drop white space and never join
+    characters across it: the ids of a text are then those of its words in lower case.
+    Texts that hold a special token, in any case, are looked up as they are written.
+    Forgets everything once ``limit`` words are known, so memory stays bounded.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 400_000):
-        self.tokenizer, self.limit, self.known = tokenizer, limit, {}
+    def __init__(self, tokenizer: Tokenizer, limit: int = 1_000_000):
+        self.tokenizer, self.limit, self.known = tokenizer, limit, _Seen()
+        self.special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def _words(self, text: str) -> list[bytes]:
+        plain = text.encode()
+        lower = plain.lower()
+        return (plain if any(s in lower for s in self.special) else lower).split()
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        split = [text.encode().split() for text in texts]
         if len(self.known) > self.limit:
-            self.known = {}
-        new = list(set().union(*split).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, b"".join(i.to_bytes(4, "little") for i in e.ids)) for w, e in zip(new, encoded, strict=True))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+            self.known = _Seen()
+        known, split = self.known, [self._words(text) for text in texts]
+        found = [list(map(known.__getitem__, words)) for words in split]
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in known.new], add_special_tokens=False)
+        for word, e in zip(known.new, encoded, strict=True):
+            ids = e.ids
+            known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        known.new.clear()
+        for words, ids in zip(split, found, strict=True):
+            yield b"".join(map(known.__getitem__, words) if None in ids else ids)
+
+
+@lru_cache(maxsize=1)
+def word_tokens(vocabulary: str) -> WordTokens:
+    """One :class:`WordTokens` per Python worker, so tasks know the words of earlier ones."""
+    return WordTokens(Tokenizer.from_str(vocabulary))
 
 
 def pack_pieces(pieces: Iterable[tuple[int, tuple]], window: int, open_windows: int) -> Iterator[tuple[list[tuple], bool]]:
@@ -105,7 +134,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     Long documents fill whole sequences first; what remains is placed online, with at most
     ``open_windows`` unfinished sequences per partition.  The pieces of sequences that are
     unfinished at the end are packed again, by ever fewer tasks, longest pieces first.  The
-    tokenizer must drop white space (see :class:`WordTokens`).
+    tokenizer must ignore case and white space (see :class:`WordTokens`).
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -114,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = WordTokens(Tokenizer.from_str(vocabulary.value))
+        tokens = word_tokens(vocabulary.value)
         for batch in batches:
             for at in range(0, len(batch), 64):
                 part = batch.iloc[at : at + 64]
