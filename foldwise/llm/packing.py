@@ -26,14 +26,15 @@ MERGE_ROWS = 250_000
 
 
 class _Seen(dict):
-    """Token ids by word; words looked up for the first time are noted and get None."""
+    """Token ids by word; a word looked up for the first time gets a place to be filled."""
 
     def __init__(self):
-        self.new: list[bytes] = []
+        self.new: list[tuple[bytes, bytearray]] = []
 
-    def __missing__(self, word: bytes) -> None:
-        self.new.append(word)
-        self[word] = None
+    def __missing__(self, word: bytes) -> bytearray:
+        self[word] = place = bytearray()
+        self.new.append((word, place))
+        return place
 
 
 class WordTokens:
@@ -57,15 +58,15 @@ class WordTokens:
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.known) > self.limit:
             self.known = _Seen()
-        known, split = self.known, [self._words(text) for text in texts]
-        found = [list(map(known.__getitem__, words)) for words in split]
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in known.new], add_special_tokens=False)
-        for word, e in zip(known.new, encoded, strict=True):
+        known = self.known
+        found = [list(map(known.__getitem__, self._words(text))) for text in texts]
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word, _ in known.new], add_special_tokens=False)
+        for (word, place), e in zip(known.new, encoded, strict=True):
             ids = e.ids
-            known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            known[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+            place += packed
         known.new.clear()
-        for words, ids in zip(split, found, strict=True):
-            yield b"".join(map(known.__getitem__, words) if None in ids else ids)
+        yield from map(b"".join, found)
 
 
 @lru_cache(maxsize=1)
@@ -145,8 +146,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokens = word_tokens(vocabulary.value)
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                part = batch.iloc[at : at + 64]
+            for at in range(0, len(batch), 16):
+                part = batch.iloc[at : at + 16]
                 for doc_id, ids in zip(part["id"], tokens([x or "" for x in part["text"]]), strict=True):
                     ids += end
                     n = len(ids) // 4
