@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from foldwise.llm.chat import format_conversations, format_turns, parse, read_back
@@ -17,7 +18,7 @@ from foldwise.llm.main_text import extract_main_text
 from foldwise.llm.mixing import by_turns, mix_sources
 from foldwise.llm.near_duplicates import near_duplicate_groups
 from foldwise.llm.neighbours import nearest_neighbours, unit
-from foldwise.llm.packing import pack_documents
+from foldwise.llm.packing import WordTokens, pack_documents
 from foldwise.llm.pseudonyms import Permutation, Pseudonyms, pseudonymize
 from foldwise.llm.quality import judge_documents
 from foldwise.llm.secret_scan import without_secrets
@@ -182,3 +183,13 @@ def test_empty_tables(spark, work):
 def test_pipeline_over_odd_tables(spark, odd):
     rows = corpus_pipeline.run(spark, odd)
     assert rows.count() > 0 and rows.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 2048").count() == 0
+
+
+def test_word_tokens_equal_those_of_the_whole_text():
+    # made-up texts: special tokens in several cases, letters whose lower case is unusual
+    texts = ["Foo <|EndOfText|> Bar foo", "a<|endoftext|>B C", "", "ΑΣ ΑΣ. İstanbul", "É İx 'S IT'S don'T", "Foo foo FOO, foo."]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for tokens in (WordTokens(tokenizer), WordTokens(tokenizer, limit=2)):
+        for _ in range(2):
+            for text, ids in zip(texts, tokens(texts), strict=True):
+                assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
