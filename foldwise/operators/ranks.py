@@ -12,7 +12,7 @@ result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,14 @@ def _order_cols(order: Sequence[str | Column], descending: bool) -> list[Column]
     return [c.desc() if descending else c.asc() for c in cols]
 
 
+def _edges_below(edges: Column, below: Callable[[Column], Column], count: int) -> Column:
+    """How many of ``count`` ascending edges are ``below``: every n-th edge first, then those between."""
+    step = max(2, round(count ** 0.5))
+    coarse = F.array(*[F.get(edges, F.lit(i)) for i in range(step - 1, count, step)])
+    passed = F.size(F.filter(coarse, below)) * step
+    return passed + F.size(F.filter(F.slice(edges, passed + 1, F.lit(step - 1)), below))
+
+
 def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str],
                    sums: dict[str, Column], *, descending: bool = False,
                    few_groups: bool = True, buckets: int = 256) -> DataFrame:
@@ -52,10 +60,10 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str],
     edges = keyed.groupBy(_GROUP).agg(
         F.percentile_approx(key, fracs, 10 * buckets).alias(_EDGES))
     if descending:
-        bucket = F.size(F.filter(F.col(_EDGES), lambda e: e > key))
+        bucket = buckets - 1 - _edges_below(F.col(_EDGES), lambda e: e <= key, buckets - 1)
         null_bucket = F.lit(buckets)
     else:
-        bucket = F.size(F.filter(F.col(_EDGES), lambda e: e < key))
+        bucket = _edges_below(F.col(_EDGES), lambda e: e < key, buckets - 1)
         null_bucket = F.lit(-1)
     tagged = (keyed.join(F.broadcast(edges), _GROUP)
               .withColumn(_BUCKET, F.when(key.isNull(), null_bucket).otherwise(bucket))

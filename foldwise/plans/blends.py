@@ -143,15 +143,12 @@ def energy_blend_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- weight search
 
-def weight_grid(n_models: int, step: float = 0.1, lo: float = 0.93, hi: float = 1.03) -> list[tuple]:
-    """Every weight vector on a grid of ``step`` whose sum lies strictly inside (lo, hi)."""
-    k = int(round(1 / step))
-    out = []
-    for c in itertools.product(range(k + 1), repeat=n_models):
-        s = sum(c) * step
-        if lo < s < hi:
-            out.append(tuple(round(x * step, 10) for x in c))
-    return out
+def weight_grid(n_models: int, step: float = 0.1,
+                totals: tuple[float, ...] = (0.94, 0.96, 0.98, 1.0, 1.02)) -> list[tuple]:
+    """Every split of 1 among the models in steps of ``step``, scaled to each of ``totals``."""
+    k = round(1 / step)
+    splits = [c for c in itertools.product(range(k + 1), repeat=n_models) if sum(c) == k]
+    return [tuple(round(x * total / k, 10) for x in c) for total in totals for c in splits]
 
 
 def _partial_sse(models, grid: np.ndarray, y: str, chunk: int = 4096):

@@ -64,7 +64,10 @@ def test_arm_history_brute_force(spark):
 def test_weight_grid_band():
     grid = blends.weight_grid(3, 0.1)
     assert all(0.93 < sum(g) < 1.03 for g in grid)
-    assert len(grid) == len([c for c in itertools.product(range(11), repeat=3) if sum(c) == 10])
+    assert min(map(sum, grid)) < 0.99 and max(map(sum, grid)) > 1.01
+    splits = [c for c in itertools.product(range(11), repeat=3) if sum(c) == 10]
+    assert {tuple(x / 10 for x in c) for c in splits} <= set(grid)
+    assert len(set(grid)) == len(grid) == 5 * len(splits)
 
 
 def test_weight_search_matches_numpy(spark):

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from foldwise.operators import encoders, metrics, repair, splits, windows
@@ -140,3 +141,15 @@ def test_complete_time_grid(spark):
                                "k long, ts timestamp_ntz, v double")
     g = repair.complete_time_grid(df, ["k"], "ts")
     assert g.count() == 4 and g.where("observed").count() == 2
+
+
+@pytest.mark.parametrize("descending", [False, True])
+@pytest.mark.parametrize("buckets", [2, 7, 256])
+def test_rank_is_a_row_number_for_any_bucket_count(spark, buckets, descending):
+    x = F.when(F.col("id") % 97 == 0, None).otherwise((F.col("id") * 7919 % 501) / 10)
+    df = spark.range(5000).select("id", (F.col("id") % 2).alias("g"), x.alias("x"))
+    order = [F.col(c).desc() if descending else F.col(c).asc() for c in ("x", "id")]
+    ranked = ordinal_rank(df, ["g"], ["x", "id"], "r", descending=descending, buckets=buckets)
+    window = Window.partitionBy("g").orderBy(*order)
+    assert ranked.withColumn("n", F.row_number().over(window)).where("r <> n").count() == 0
+    assert ranked.count() == 5000
