@@ -15,6 +15,10 @@ from foldwise.session import cut_lineage
 LINE_SHARE = 0.05
 #: ... and at least this many of them.
 LINE_TEXTS = 10
+#: Texts that share this much of their five-word windows are copies of each other and count once.
+COPIED = 0.5
+#: Least window hashes kept of a text to estimate what it shares, and those by which copies are found.
+SKETCH, KEYS = 256, 16
 #: A document is depleted when boilerplate makes up more than this share of its words.
 DEPLETED = 0.5
 #: Fewer words than this fail the basic rules.
@@ -71,6 +75,11 @@ def basic_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
                                        | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
+def host_key(host_col: str) -> Column:
+    """The host as a string that is never null."""
+    return F.coalesce(F.concat(F.lit("="), F.col(host_col).cast("string")), F.lit(""))
+
+
 def document_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
     """``(id, host, same, at, line, words)``: the hashed lines of each text that have a word.
 
@@ -78,29 +87,62 @@ def document_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str) -
     hashes the whole text, ``at`` is the line's place.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.concat(F.lit("="), F.col(host_col).cast("string")), F.lit("")).alias("host"),
+    rows = docs.select(F.col(id_col).alias("id"), host_key(host_col).alias("host"),
                        F.xxhash64(text).alias("same"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), SPACE + "+", " "), "[0-9]", "0"))
     return rows.withColumn("line", plain).where("line <> ''").withColumns({
         "words": F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "))) + 1, "line": F.xxhash64("line")})
 
 
-def boilerplate(lines: DataFrame) -> DataFrame:
-    """``(host, line)`` of the lines that too many of a host's different texts have.
+def repeated_lines(lines: DataFrame, text: str) -> DataFrame:
+    """``(host, line)`` of the lines that too many of a host's texts have, equal ``text`` counting once."""
+    texts = lines.groupBy("host", text).agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("one").alias("texts"))
+    found = lines.groupBy("host", "line", text).agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("one").alias("n"))
+    return found.where(F.col("n") >= LINE_TEXTS).join(texts, "host").where(F.col("n") > LINE_SHARE * F.col("texts")).select("host", "line")
+
+
+def window_sketch(text: Column) -> Column:
+    """The least hashes of a text's five-word windows, in order."""
+    def least(words: Column) -> Column:
+        windows = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 5, F.lit(0))),
+                              lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(5)]))
+        return F.slice(F.array_sort(F.array_distinct(windows)), 1, SKETCH)
+    return F.transform(F.array(word_array(F.lower(text))), least)[0]
+
 
-    Copies of one text count once, so a text is no boilerplate for being copied often.
+def copied_texts(texts: DataFrame) -> DataFrame:
+    """``(host, same, copy_of)`` for each text of ``texts(host, same, sketch)`` that is a near copy of another.
+
+    Near copies share some of their least hashes.  Each text is compared with the first text
+    that has the same hash, so the work grows with the number of texts and not of pairs.
     """
-    texts = lines.groupBy("host", "same").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("one").alias("texts"))
-    found = lines.groupBy("host", "line", "same").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("one").alias("n"))
-    return found.where(F.col("n") >= LINE_TEXTS).join(texts, "host").where(F.col("n") > LINE_SHARE * F.col("texts")).select("host", "line")
+    keys = texts.select("host", "same", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
+    first = cut_lineage(keys.groupBy("host", "key").agg(F.min("same").alias("copy_of"), F.count(F.lit(1)).alias("n"))
+                        .where("n > 1").drop("n"))
+    pairs = join_few(keys, first, ["host", "key"], "inner").where("same <> copy_of").select("host", "same", "copy_of").distinct()
+    others = texts.select("host", F.col("same").alias("copy_of"), F.col("sketch").alias("other"))
+    both = F.slice(F.array_sort(F.array_union("sketch", "other")), 1, SKETCH)
+    shared = F.size(F.array_intersect(both, F.array_intersect("sketch", "other")))
+    return (pairs.join(texts, ["host", "same"]).join(others, ["host", "copy_of"]).where(shared >= COPIED * F.size(both))
+            .groupBy("host", "same").agg(F.min("copy_of").alias("copy_of")))
 
 
 def boilerplate_places(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """``(id, same, places, removed)``: where each text has boilerplate, and its words there."""
+    """``(id, same, places, removed)``: where each text has boilerplate, and its words there.
+
+    Lines count across different texts only: a text is no boilerplate for being copied often,
+    with or without changes.  Near copies are looked for among texts with repeated lines.
+    """
     lines = document_lines(docs, id_col, text_col, host_col)
-    common = cut_lineage(boilerplate(lines))
-    hit = join_few(lines, common, ["host", "line"], "inner")
-    return cut_lineage(hit.groupBy("id", "same").agg(F.collect_set(F.struct("at", "words")).alias("hit")).select(
+    hit = cut_lineage(join_few(lines, cut_lineage(repeated_lines(lines, "same")), ["host", "line"], "inner"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(host_key(host_col).alias("host"), F.xxhash64(text).alias("same"), text.alias("text"))
+    texts = join_few(texts, cut_lineage(hit.select("host", "same").distinct()), ["host", "same"], "left_semi")
+    sketches = cut_lineage(texts.select("host", "same", window_sketch(F.col("text")).alias("sketch")).dropDuplicates(["host", "same"]))
+    counted = hit.select("host", "line", "same").distinct().join(copied_texts(sketches), ["host", "same"], "left")
+    common = cut_lineage(repeated_lines(counted.withColumn("text", F.coalesce("copy_of", "same")), "text"))
+    return cut_lineage(join_few(hit, common, ["host", "line"], "inner").groupBy("id", "same").agg(
+        F.collect_set(F.struct("at", "words")).alias("hit")).select(
         "id", "same", F.transform("hit", lambda x: x["at"]).alias("places"),
         F.aggregate("hit", F.lit(0), lambda total, x: total + x["words"]).cast("long").alias("removed")))
 
@@ -109,7 +151,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Add the basic measures, ``n_removed_words``, ``boilerplate`` (places of lines) and ``kept``.
 
     A document is kept if it passes the basic rules and if lines that its host repeats
-    across documents make up at most half of its words.  Null and empty texts have no words
+    across otherwise different documents make up at most half of its words.  Null and empty texts have no words
     and fail; a null host is a host; repeated rows are judged alike; an empty table gives an
     empty result.  Columns of ``docs`` with a name of the added ones are replaced.
     """

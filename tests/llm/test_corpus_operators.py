@@ -96,6 +96,18 @@ def test_quality_measures_equal_plain_python(spark):
             len(words), sum(map(len, words)), sum((t or "").count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), repeated)
 
 
+def test_near_copies_are_no_boilerplate(spark):
+    rng = random.Random(11)
+    lines = [prose(rng, 12) for _ in range(20)]
+    texts = []
+    for i in range(1000):
+        at = rng.randrange(20)
+        texts.append("\n".join([*lines[:at], f"{lines[at]} changed{i}", *lines[at + 1 :]]))
+    kept = corpus_pipeline.quality_rules(spark, table(spark, texts), "")
+    left = corpus_pipeline.near_duplicates(spark, kept, "").collect()
+    assert len(left) == 1 and left[0].text == texts[left[0].doc_id]
+
+
 def test_only_owner_specific_secrets_go(spark):
     # Both credentials are made up for the test; many sources share the first.
     shared, own = "password = examplePassw0rd1", "token = q8Zr71LmVx02"
