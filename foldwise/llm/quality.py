@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from foldwise.llm.common import SPACE, fresh, join_few, read_table, word_array
 from foldwise.session import cut_lineage
 
-#: A line is boilerplate when more than this share of a host's different texts have it ...
-LINE_SHARE = 0.05
-#: ... and at least this many of them.
+#: A line is boilerplate when at least this many of a host's different texts have it, however large the host is.
 LINE_TEXTS = 10
 #: Texts that share this much of their five-word windows are copies of each other and count once.
 COPIED = 0.5
@@ -96,9 +94,8 @@ def document_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str) -
 
 def repeated_lines(lines: DataFrame, text: str) -> DataFrame:
     """``(host, line)`` of the lines that too many of a host's texts have, equal ``text`` counting once."""
-    texts = lines.groupBy("host", text).agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("one").alias("texts"))
     found = lines.groupBy("host", "line", text).agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("one").alias("n"))
-    return found.where(F.col("n") >= LINE_TEXTS).join(texts, "host").where(F.col("n") > LINE_SHARE * F.col("texts")).select("host", "line")
+    return found.where(F.col("n") >= LINE_TEXTS).select("host", "line")
 
 
 def window_sketch(text: Column) -> Column:

@@ -108,6 +108,14 @@ def test_near_copies_are_no_boilerplate(spark):
     assert len(left) == 1 and left[0].text == texts[left[0].doc_id]
 
 
+def test_repeated_lines_count_alike_in_large_hosts(spark):
+    rng = random.Random(12)
+    footer, rare = "Read our other stories", "Printed on Monday"
+    texts = [f"{prose(rng, 60)}\n{footer if i < 12 else rare if i < 21 else ''}" for i in range(400)]
+    got = {r.doc_id: r.n_removed_words for r in judge_documents(table(spark, texts)).collect()}
+    assert [got[i] for i in range(400)] == [4] * 12 + [0] * 388
+
+
 def test_only_owner_specific_secrets_go(spark):
     # Both credentials are made up for the test; many sources share the first.
     shared, own = "password = examplePassw0rd1", "token = q8Zr71LmVx02"
