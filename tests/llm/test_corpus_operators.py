@@ -205,6 +205,12 @@ def test_pipeline_over_odd_tables(spark, odd):
     assert rows.count() > 0 and rows.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 2048").count() == 0
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(504)]
+    other = [f"x{i}" if i % 50 == 25 else w for i, w in enumerate(words)]  # shares 450 of 550 shingles
+    assert corpus_pipeline.near_duplicates(spark, table(spark, [" ".join(words), " ".join(other)]), "").count() == 1
+
+
 def test_word_tokens_equal_those_of_the_whole_text():
     # made-up texts: special tokens in several cases, letters whose lower case is unusual
     texts = ["Foo <|EndOfText|> Bar foo", "a<|endoftext|>B C", "", "ΑΣ ΑΣ. İstanbul", "É İx 'S IT'S don'T", "Foo foo FOO, foo."]
