@@ -34,7 +34,7 @@ SOCIAL = re.compile(rf"(?<![\w-])\d{{3}}-\d\d-\d{{4}}(?![\w-])", re.ASCII)
 PHONE = re.compile(r"(?<![\w+])(?:(?:\+?1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|(?:\+?1[ .-])?\d{3}([.-])\d{3}\1\d{4}"
                    r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,4}|\+\d{8,15})(?!\d)", re.ASCII)
 ADDRESS = re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)", re.ASCII)
-DATE = re.compile(r"(?<![\d./-])(?:(\d{4})-(\d\d)-(\d\d)|(\d\d)([./])(\d\d)\5(\d{4}))(?![\d/-]|\.\d)", re.ASCII)
+DATE = re.compile(r"(?<![\d./-])(?:(\d{4})-(\d\d)-(\d\d)|(\d\d?)([./])(\d\d?)\5(\d{4}))(?![\d/-]|\.\d)", re.ASCII)
 MAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+")
 
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
@@ -165,12 +165,17 @@ class Pseudonyms:
             return None
         if not 0 <= value < _DAYS:
             return None
-        while True:  # a date with the month first stays one that can only be read so
+        widths = (0, 0) if iso else (len(found[4]), len(found[6]))
+        plain = not iso and 1 in widths and "0" not in (found[4][0], found[6][0])  # no zeros before one-digit numbers
+        while True:  # a date stays in its written form, and one with the month first can only be read so
             value = self.permutation("day", _DAYS)(value, back)
             new = date.fromordinal(value + _FIRST_DAY)
-            if not month_first or new.day > 12:
+            parts = (new.month, new.day) if month_first else (new.day, new.month)
+            if (not month_first or new.day > 12) and (1 not in widths or (min(parts) < 10 if plain else max(parts) < 10)):
                 break
-        return new.isoformat() if iso else new.strftime(found[5].join(["%m", "%d", "%Y"] if month_first else ["%d", "%m", "%Y"]))
+        if iso:
+            return new.isoformat()
+        return found[5].join([*(str(x) if plain else f"{x:0{w}d}" for x, w in zip(parts, widths, strict=True)), f"{new.year}"])
 
     def mail(self, found: re.Match, back: bool) -> str | None:
         name, _, host = found[0].partition("@")

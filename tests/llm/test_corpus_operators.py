@@ -140,6 +140,15 @@ def test_pseudonyms_keep_format_and_turn_back(spark):
     assert [r.text for r in rows] == [new, None, "", "no number"]
 
 
+def test_dates_with_one_digit_turn_back():
+    names = Pseudonyms(b"k" * 32)
+    for year in range(1950, 1990):
+        # Made-up dates in every written form.
+        text = " and ".join(f"{d}{year}" for d in ["3/14/", "5.1.", "12/4/", "25.3.", "3/05/", "03.5.", "03/14/", "31.12."])
+        new, kinds = names.replace(text)
+        assert len(kinds) == 8 and new != text and names.replace(new, back=True)[0] == text
+
+
 def test_licences_are_told_from_similar_talk(spark):
     texts = ["A.\nReleased under the MIT License.\nB", "RELEASED!! UNDER!! THE!! MIT!! LICENSE.!!", "My driving license expired", None, "",
              "Distributed under the GNU Lesser General Public License", "Licensed under CC BY-NC 4.0."] + odd_texts()
