@@ -8,6 +8,7 @@ corpus.  Everything is DataFrame and SQL functions, evaluated inside Spark's JVM
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -47,6 +48,13 @@ OTHERS = ["You need a driving license to rent a car", "His license was revoked",
           "Distributed under the terms of the contract", "Copyright law differs between countries", "Copyright disputes are common",
           "The general public has no permission to enter", "Students of MIT need no license", "Permission is required to enter",
           "The hunting license is valid for a year", "A software license can be expensive", "See the license for details"]
+#: Identifiers by licence family, as they stand in short tags.
+TAGS = {"Apache": ["Apache-2.0"], "MIT": ["MIT"], "BSD": ["BSD-2-Clause", "BSD-3-Clause"], "ISC": ["ISC"],
+        "GPL": ["GPL-2.0-only", "GPL-3.0-or-later"], "LGPL": ["LGPL-2.1-only", "LGPL-3.0-or-later"], "AGPL": ["AGPL-3.0-only", "AGPL-3.0-or-later"],
+        "MPL": ["MPL-2.0"], "EPL": ["EPL-2.0"], "CC-BY": ["CC-BY-4.0"], "CC-BY-SA": ["CC-BY-SA-4.0"], "CC-BY-NC": ["CC-BY-NC-4.0", "CC-BY-NC-SA-4.0"],
+        "CC-BY-ND": ["CC-BY-ND-4.0"], "CC0": ["CC0-1.0", "Unlicense"]}
+#: What stands before an identifier.
+TAG_OPENINGS = ["SPDX-License-Identifier:", "License:", "Licensed under"]
 #: A statement holds one of these, in lower case; text without any states no licence.
 KEYS = ["licen", "copyright", "public domain", "rights reserved", "gpl", "cc by", "cc-by", "cc0", "permission", "redistribution"]
 
@@ -118,6 +126,7 @@ def fit_licence_model(docs: DataFrame, text_col: str = "text") -> LicenceModel:
     """
     spark, families = docs.sparkSession, ["unknown", *WORDINGS]
     cited = [(i, f"{o} {w}".strip()) for i, f in enumerate(families) if i for w in WORDINGS[f] for o in OPENINGS]
+    cited += [(families.index(f), f"{o} {t}") for f in TAGS for t in TAGS[f] for o in TAG_OPENINGS]
     cited += [(0, f"{o} {w}".strip()) for w in OTHERS for o in ("", "Therefore", "In most cases", "We know that", "It is said:")]
     given = spark.range(1).select(F.inline(constant([{"label": i, "said": s} for i, s in cited], "array<struct<label:int,said:string>>")))
     texts = docs.where(F.col(text_col).isNotNull()).select(text_col).orderBy(F.xxhash64(text_col), text_col).limit(BACKGROUND_TEXTS)
@@ -135,7 +144,9 @@ def fit_licence_model(docs: DataFrame, text_col: str = "text") -> LicenceModel:
     weights = [by_bucket.get(i, [0.0] * len(families)) for i in range(BUCKETS)]
 
     known: list[list[list[int]]] = [[] for _ in families]
-    names = spark.range(1).select(F.inline(constant([{"label": i, "said": w} for i, f in enumerate(families) if i for w in WORDINGS[f]],
+    short = {f: sorted({f"{o.rstrip(':').replace('-', ' ').split()[-1]} {re.sub('-[0-9].*', '', t)}" for t in TAGS.get(f, []) for o in TAG_OPENINGS})
+             for f in WORDINGS}  # the last word before an identifier, and the identifier without its version
+    names = spark.range(1).select(F.inline(constant([{"label": i, "said": w} for i, f in enumerate(families) if i for w in WORDINGS[f] + short[f]],
                                                     "array<struct<label:int,said:string>>")))
     for label, found in names.select("label", grams(F.regexp_replace("said", "^(?:the|an?) ", ""))).collect():  # the constants above
         known[label].append(found)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from foldwise.llm.chat import format_conversations, format_turns, parse, read_back
-from foldwise.llm.licences import scan_licences
+from foldwise.llm.licences import TAGS, scan_licences
 from foldwise.llm.main_text import extract_main_text
 from foldwise.llm.mixing import by_turns, mix_sources
 from foldwise.llm.near_duplicates import near_duplicate_groups
@@ -156,6 +156,12 @@ def test_licences_are_told_from_similar_talk(spark):
     assert [r.licences for r in rows] == ["MIT", "MIT", "", "", "", "LGPL", "CC-BY-NC"] + [""] * len(odd_texts())
 
 
+def test_licence_tags_name_their_family(spark):
+    tags = {t: f for f in TAGS for t in TAGS[f]}
+    rows = scan_licences(table(spark, [f"// SPDX-License-Identifier: {t}\nint x;" for t in tags] + ["SPDX-License-Identifier: Zlib"])).orderBy("doc_id").collect()
+    assert [r.licences for r in rows] == [*tags.values(), ""]
+
+
 pieces = st.lists(st.sampled_from(["\\", "\n", "</turn>", "### User: ", "### ", ": ", "a", "é"]), max_size=8).map("".join)
 
 
