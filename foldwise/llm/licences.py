@@ -41,7 +41,8 @@ WORDINGS = {
 }
 #: How names are cited.
 OPENINGS = ["", "Licensed under", "Released under", "This work is licensed under", "Distributed under the terms of",
-            "This file is available under", "Copyright the authors, licensed under", "SPDX-License-Identifier:"]
+            "This file is available under",
+            "This is free software; you can redistribute it and/or modify it, as published by the Free Software Foundation, under the terms of", "Copyright the authors, licensed under", "SPDX-License-Identifier:"]
 #: Statements with the same words that name no licence.
 OTHERS = ["You need a driving license to rent a car", "His license was revoked", "The license fee rose again", "License plates are checked at the gate",
           "Licensed under an agreement with the publisher", "Released under pressure from the public", "This work is licensed under a commercial contract",
@@ -58,6 +59,11 @@ TAG_OPENINGS = ["SPDX-License-Identifier:", "License:", "Licensed under"]
 #: A statement holds one of these, in lower case; text without any states no licence.
 KEYS = ["licen", "copyright", "public domain", "rights reserved", "gpl", "cc by", "cc-by", "cc0", "permission", "redistribution"]
 
+#: Marks of comments at the start and end of lines.
+COMMENT = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+!?|#+|;+|--+|%+|<!--+|(?:rem|dnl)\b)[ \t]*|[ \t]*(?:\*+/|--+>|\r)[ \t]*$"
+#: Lines over which the wording of a notice may be wrapped.
+WRAPPED = 4
+
 #: Buckets for hashed n-grams; ordinary documents and statements used for training, at most.
 BUCKETS, BACKGROUND_TEXTS, BACKGROUND = 4096, 400, 4000
 #: Share of unknown statements, held out from training, that may pass as known.
@@ -73,9 +79,10 @@ def has_key(text: Column) -> Column:
     return found
 
 
-def statements(text: Column) -> Column:
-    """Lines, and sentences within lines, in lower case."""
-    return F.split(F.lower(text), r"\n|\.\s+")
+def sentences(text: Column) -> Column:
+    """Sentences in lower case, each with the line breaks inside it; an empty line ends one, comment marks are left out."""
+    plain = F.regexp_replace(F.lower(text), COMMENT, "")
+    return F.split(plain, r"\n\s*\n|\.\s+")
 
 
 def grams(statement: Column) -> Column:
@@ -130,7 +137,7 @@ def fit_licence_model(docs: DataFrame, text_col: str = "text") -> LicenceModel:
     cited += [(0, f"{o} {w}".strip()) for w in OTHERS for o in ("", "Therefore", "In most cases", "We know that", "It is said:")]
     given = spark.range(1).select(F.inline(constant([{"label": i, "said": s} for i, s in cited], "array<struct<label:int,said:string>>")))
     texts = docs.where(F.col(text_col).isNotNull()).select(text_col).orderBy(F.xxhash64(text_col), text_col).limit(BACKGROUND_TEXTS)
-    plain = texts.select(F.explode(statements(F.col(text_col))).alias("said")).where(~has_key(F.col("said"))).distinct()
+    plain = texts.select(F.explode(F.transform(sentences(F.col(text_col)), lambda s: F.translate(s, "\n", " "))).alias("said")).where(~has_key(F.col("said"))).distinct()
     plain = plain.orderBy(F.xxhash64("said")).limit(BACKGROUND).select(F.lit(0).alias("label"), "said")
     rows = cut_lineage(given.union(plain).select("label", "said", grams(F.col("said")).alias("grams")).where(F.size("grams") > 0)
                        .withColumn("held", (F.col("label") == 0) & (F.pmod(F.xxhash64("said"), F.lit(5)) == 0)).repartition(4))
@@ -163,15 +170,26 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns per row of ``docs`` its id, ``licences`` (families found, sorted, comma-joined),
     ``n_statements`` (statements that name one of them) and ``n_unknown`` (statements that
-    speak of licences or rights but name no known one).  Null and empty texts state nothing; repeated
+    speak of licences or rights but name no known one).  A notice may be wrapped over lines.  Null and empty texts state nothing; repeated
     rows are treated alike; an empty table gives an empty result; other columns are not used.
     Each text is read where it lies: nothing is shuffled.
     """
     model = model or fit_licence_model(docs, text_col)
     text = F.col(text_col)
-    found = F.when(has_key(F.lower(text)), F.filter(statements(text), has_key))
-    named = F.transform(found, lambda s: F.transform(F.array(grams(s)), model.family)[0])
+    name = lambda s: F.transform(F.array(grams(s)), model.family)[0]
     known = lambda n: F.filter(n, lambda x: x != "unknown")
+
+    def names(lines: Column) -> Column:
+        """Families that single lines of a sentence name, and those that only lines together do."""
+        runs = F.flatten(F.transform(lines, lambda _, i: F.transform(
+            F.sequence(F.lit(2), F.lit(WRAPPED)), lambda n: F.array_join(F.slice(lines, i + 1, n), " "))))
+        wrapped = F.when(F.size(lines) > 1, F.transform(F.filter(F.array_distinct(runs), has_key), name)).otherwise(F.array().cast("array<string>"))
+        single = F.transform(F.filter(lines, has_key), name)
+        return F.transform(F.array(F.struct(single.alias("single"), F.array_distinct(known(wrapped)).alias("wrapped"))), lambda x: F.transform(
+            F.array(F.array_except(x["wrapped"], x["single"])), lambda new: F.when(F.size(new) == 0, x["single"]).otherwise(
+                F.concat(known(x["single"]), new)))[0])[0]
+    told = F.filter(sentences(text), lambda s: has_key(F.translate(s, "\n", " ")))
+    named = F.flatten(F.transform(told, lambda s: F.transform(F.array(F.split(s, "\n")), names)[0]))
     told = F.transform(F.array(F.coalesce(named, F.array().cast("array<string>"))), lambda n: F.struct(
         F.array_join(F.array_sort(F.array_distinct(known(n))), ",").alias("licences"), F.size(known(n)).cast("long").alias("n_statements"),
         (F.size(n) - F.size(known(n))).cast("long").alias("n_unknown")))[0]

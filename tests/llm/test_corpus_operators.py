@@ -162,6 +162,17 @@ def test_licence_tags_name_their_family(spark):
     assert [r.licences for r in rows] == [*tags.values(), ""]
 
 
+def test_wrapped_notices_are_read_whole(spark):
+    notices = {
+        "BSD": " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met:",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+               "copyright notice and this permission notice appear in all copies.",
+        "LGPL": "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser General Public\n"
+                "# License as published by the Free Software Foundation; either\n# version 2.1 of the License, or (at your option) any later version."}
+    rows = scan_licences(table(spark, list(notices.values()))).orderBy("doc_id").collect()
+    assert [r.licences for r in rows] == list(notices)
+
+
 pieces = st.lists(st.sampled_from(["\\", "\n", "</turn>", "### User: ", "### ", ": ", "a", "é"]), max_size=8).map("".join)
 
 
