@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,3 +85,27 @@ def join_few(df: DataFrame, few: DataFrame, on: str | list[str], how: str = "lef
     rows; beyond that both sides are shuffled on the key, with the same result.
     """
     return df.join(F.broadcast(few) if few.count() <= limit else few, on, how)
+
+
+#: Bits of a filter that every task gets, whatever the size of the corpus.
+FILTER_BITS = 1 << 26
+
+
+def bit_filter(df: DataFrame, key: Column) -> np.ndarray:
+    """A bit field of fixed size that marks the 64-bit hashes ``key`` of ``df``.
+
+    Use it to leave rows out before a shuffle: :func:`passes` is true for every marked hash and,
+    the more are marked, for some others too, so an exact join or count must follow.
+    """
+    place = key.bitwiseAND(F.lit(FILTER_BITS - 1))
+    marked = (df.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, CAST(place & 63 AS INT))")).alias("bits")).toPandas())
+    bits = np.zeros(FILTER_BITS // 64, np.uint64)
+    bits[marked["at"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64).view(np.uint64)
+    return bits
+
+
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of the unsigned 64-bit ``keys`` a :func:`bit_filter` may hold."""
+    place = keys & np.uint64(FILTER_BITS - 1)
+    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1

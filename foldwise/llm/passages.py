@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from foldwise.llm.common import fresh, read_table, whole_groups
+from foldwise.llm.common import bit_filter, fresh, passes, read_table, whole_groups
 from foldwise.llm.suffixes import repeated_strings
 from foldwise.session import cut_lineage
 
@@ -68,41 +68,49 @@ def _stretches(texts: list[bytes], size: int, anchor: int) -> tuple[np.ndarray,
     return owner[first], least[first].view(np.int64), first - begin[owner[first]], counts
 
 
-def _cut(size: int, anchor: int):
+def _cut(size: int, anchor: int, repeated=None):
+    """Stretches of all texts whose anchor passes the filter; without one, anchors and their number."""
+    def rows(held: list[tuple[int, int, bytes]]) -> pd.DataFrame:
+        owner, key, start, counts = _stretches([h[2] for h in held], size, anchor)
+        if repeated is None:
+            key, n = np.unique(key, return_counts=True)
+            return pd.DataFrame({"anchor": key, "n": n})
+        open_ = passes(repeated.value, key.view(np.uint64))
+        owner, key, start, counts = owner[open_], key[open_], start[open_], counts[open_]
+        digest = xxhash.xxh3_64_intdigest
+        hashed = [digest(held[o][2][s : s + c - 1 + size]) for o, s, c in zip(owner.tolist(), start.tolist(), counts.tolist())]
+        ids = np.array([h[:2] for h in held], np.int64)[owner]
+        return pd.DataFrame({"t1": ids[:, 0], "t2": ids[:, 1], "anchor": key,
+                             "stretch": np.array(hashed, np.uint64).view(np.int64), "start": start, "starts": counts})
+
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[tuple[int, int], int] = {}
-
-        def rows(held: list[tuple[int, int, bytes]]) -> pd.DataFrame:
-            owner, key, start, counts = _stretches([h[2] for h in held], size, anchor)
-            digest = xxhash.xxh3_64_intdigest
-            hashed = [digest(held[o][2][s : s + c - 1 + size]) for o, s, c in zip(owner.tolist(), start.tolist(), counts.tolist())]
-            ids = np.array([h[:2] for h in held], np.int64)[owner]
-            return pd.DataFrame({"t1": ids[:, 0], "t2": ids[:, 1], "anchor": key,
-                                 "stretch": np.array(hashed, np.uint64).view(np.int64), "start": start, "starts": counts})
-
-        held, room = [], 1 << 21
+        held, room = [], 1 << 20
         for batch in batches:
-            for t1, t2, text in batch.itertuples(index=False, name=None):
+            for t1, t2, text in zip(batch["t1"].tolist(), batch["t2"].tolist(), batch["text"]):
                 # A third copy in a task adds nothing: two already make all of it repeated.
-                if (times := seen.get((t1, t2), 0)) < 2 and len(text := text.encode()) >= size:
+                if (times := seen.get((t1, t2), 0)) < 2:
                     seen[t1, t2] = times + 1
-                    held.append((t1, t2, text))
+                    held.append((t1, t2, text.encode()))
                     room -= len(text)
                     if room < 0:
                         yield rows(held)
-                        held, room = [], 1 << 21
+                        held, room = [], 1 << 20
         if held:
             yield rows(held)
     return work
 
 
-def _once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each different text of a task once."""
-    seen: set[tuple[int, int]] = set()
-    for batch in batches:
-        new = ~batch.duplicated(["t1", "t2"]) & np.array([k not in seen for k in zip(batch["t1"], batch["t2"])], bool)
-        seen.update(zip(batch.loc[new, "t1"], batch.loc[new, "t2"]))
-        yield batch[new]
+def _once(wanted):
+    """Each different text of a task once, if it passes the filter."""
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[tuple[int, int]] = set()
+        for batch in batches:
+            batch = batch[passes(wanted.value, batch["t1"].to_numpy(np.int64).view(np.uint64))].drop_duplicates(["t1", "t2"])
+            keys = list(zip(batch["t1"], batch["t2"]))
+            yield batch[np.array([k not in seen for k in keys], bool)]
+            seen.update(keys)
+    return work
 
 
 def _fetch(size: int):
@@ -174,27 +182,34 @@ def _rest(texts: pd.Series, removed: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def repeated_passages(docs: DataFrame, size: int = 200, anchor: int = 32, crowd: int = 2000, text_col: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, size: int = 200, anchor: int = 64, crowd: int = 2000, text_col: str = "text") -> DataFrame:
     """Where texts hold strings of ``size`` bytes that also start anywhere else.
 
     Returns ``t1, t2`` (two hashes of a text, see :func:`text_key`) and ``spans``, the ascending
     byte ranges ``(lo, hi)`` covered by such strings, for each text that has any.
 
     Strings that are equal share an *anchor*, the first short string in them with the least
-    hash.  Start positions with one anchor form a stretch of text.  Most anchors occur once and end
-    there.  Equal stretches are counted once, with their number; only one of each is fetched
-    from its text.  Tasks build a suffix array over whole groups of stretches with one anchor.
-    A group of more than ``crowd`` different stretches is never gathered: its strings are hashed
-    one by one and counted by Spark.
+    hash.  Start positions with one anchor form a stretch of text.  Anchors are counted first;
+    most occur once, and their stretches go no further.  Equal stretches are counted together.
+    Where all stretches of an anchor are equal there is nothing to sort.  Of the others, one of
+    each is fetched from its text, and tasks build a suffix array over whole groups with one
+    anchor.  A group of more than ``crowd`` different stretches is never gathered: its strings
+    are hashed one by one and counted by Spark.
     """
+    spark = docs.sparkSession
     keyed = docs.select(*text_key(text_col), F.col(text_col).alias("text")).where(F.octet_length("text") >= size)
-    cut = cut_lineage(keyed.mapInPandas(_cut(size, anchor), STRETCH))
+    anchors = keyed.mapInPandas(_cut(size, anchor), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    repeated = spark.sparkContext.broadcast(bit_filter(anchors.where("n > 1"), F.col("anchor")))
+    cut = cut_lineage(keyed.mapInPandas(_cut(size, anchor, repeated), STRETCH))
     stretches = cut.groupBy("anchor", "stretch").agg(
-        F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("t1", "t2", "start", "starts")])
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("t1", "t2", "start", "starts")).alias("first"))
     groups = stretches.groupBy("anchor").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("crowd")).where("total > 1")
-    shared = cut_lineage(stretches.join(groups, "anchor").drop("total"))
-    parts = shared.groupBy("t1", "t2").agg(F.collect_list(F.struct("anchor", "stretch", "start", "starts", "n", "crowd")).alias("parts"))
-    texts = keyed.mapInPandas(_once, keyed.schema)
+    shared = cut_lineage(stretches.join(groups, "anchor").select("anchor", "stretch", "n", "crowd", "first.*"))
+    alike = shared.where("crowd = 1").select("anchor", "stretch", F.lit(0).cast("long").alias("lo"), F.col("starts").alias("hi"))
+    parts = (shared.where("crowd > 1").groupBy("t1", "t2")
+             .agg(F.collect_list(F.struct("anchor", "stretch", "start", "starts", "n", "crowd")).alias("parts")))
+    wanted = spark.sparkContext.broadcast(bit_filter(shared.where("crowd > 1"), F.col("t1")))
+    texts = keyed.mapInPandas(_once(wanted), keyed.schema)
     fetched = cut_lineage(texts.join(parts, ["t1", "t2"]).select("text", "parts").mapInPandas(_fetch(size), FETCHED))
     near = (fetched.where(F.col("crowd") <= crowd).repartition("anchor").sortWithinPartitions("anchor", "stretch")
             .mapInPandas(whole_groups("anchor", _sorted_groups(size)), FOUND))
@@ -202,7 +217,7 @@ def repeated_passages(docs: DataFrame, size: int = 200, anchor: int = 32, crowd:
             .mapInPandas(_each_start(size), "anchor long, stretch long, n long, string long, lo long"))
     common = each.groupBy("anchor", "string").agg(F.sum("n").alias("total")).where("total > 1").select("anchor", "string")
     single = each.join(common, ["anchor", "string"], "left_semi").select("anchor", "stretch", "lo", (F.col("lo") + 1).alias("hi"))
-    found = near.union(single).groupBy("anchor", "stretch").agg(F.collect_list(F.struct("lo", "hi")).alias("found"))
+    found = alike.union(near).union(single).groupBy("anchor", "stretch").agg(F.collect_list(F.struct("lo", "hi")).alias("found"))
     spans = cut.select("t1", "t2", "anchor", "stretch", "start").join(found, ["anchor", "stretch"]).select(
         "t1", "t2", F.explode("found").alias("f"), "start").select(
         "t1", "t2", F.struct((F.col("start") + F.col("f.lo")).alias("lo"), (F.col("start") + F.col("f.hi") - 1 + size).alias("hi")).alias("span"))

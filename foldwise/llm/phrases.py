@@ -10,22 +10,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.common import read_table
+from foldwise.llm.common import bit_filter, passes, read_table
 from foldwise.session import cut_lineage
 
 #: Marks the ends of pieces; no UTF-8 text holds this byte.
 END = b"\xff"
 _ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", END * 10)
-COUNTED = "lang string, w1 long, w2 long, w3 long, word string, n long"
-#: Bits in each of the three filters that are sent to every task, whatever the corpus holds.
-FILTER_BITS = 1 << 25
+#: Word codes that a task holds before it counts them, and words it remembers.
+HELD, KNOWN = 1_000_000, 500_000
 
 
 class _Codes(dict):
-    """64-bit codes of words; the end of a piece is 0."""
+    """64-bit codes of a language's words; the end of a piece is 0."""
 
-    def __init__(self, seed: int):
-        self.seed = seed
+    def __init__(self, lang: str, seed: int):
+        self.seed = xxhash.xxh3_64_intdigest(lang.encode(), seed)
         self[END] = 0
 
     def __missing__(self, word: bytes) -> int:
@@ -33,24 +32,27 @@ class _Codes(dict):
         return code
 
 
-def _filter_place(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (a ^ (b >> np.uint64(7))) & np.uint64(FILTER_BITS - 1)
+def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a ^ (b >> np.uint64(7))
 
 
-def _has(bits: np.ndarray, place: np.ndarray) -> np.ndarray:
-    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+def _open(parts: list[np.ndarray], filters: list[np.ndarray]) -> np.ndarray:
+    """Which pairs hold only frequent words, or which triples may matter (see :func:`top_phrases`)."""
+    if len(parts) == 2:
+        return passes(filters[0], parts[0]) & passes(filters[0], parts[1])
+    first, second = _pair(*parts[:2]), _pair(*parts[1:])
+    head, tail, best = filters
+    return (passes(head, first) & passes(tail, second)) | passes(best, first) | passes(best, second)
 
 
-def _grams(codes: np.ndarray, size: int, filters: np.ndarray | None) -> tuple[list[np.ndarray], np.ndarray]:
+def _grams(codes: np.ndarray, size: int, filters: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """Different runs of ``size`` words inside pieces, and how often each occurs."""
     codes = np.concatenate([codes, np.zeros(size, np.uint64)])  # the end of the last piece
     parts = [codes[i : len(codes) - size + i] for i in range(size)]
     inside = np.logical_and.reduce([p != 0 for p in parts])
     parts = [p[inside] for p in parts]
-    if filters is not None:
-        first, second = _filter_place(parts[0], parts[1]), _filter_place(parts[1], parts[2])
-        head, tail, best = filters
-        open_ = (_has(head, first) & _has(tail, second)) | _has(best, first) | _has(best, second)
+    if filters:
+        open_ = _open(parts, filters)
         parts = [p[open_] for p in parts]
     mixed = parts[0].copy()
     for p in parts[1:]:
@@ -63,38 +65,43 @@ def _grams(codes: np.ndarray, size: int, filters: np.ndarray | None) -> tuple[li
     return [p[starts] for p in parts], np.diff(starts, append=len(mixed))
 
 
-def _count(docs: DataFrame, sizes: tuple[int, ...], seed: int, filters=None, held: int = 2_000_000) -> DataFrame:
-    """Occurrences of word runs of the given sizes, by language; missing words are code 0."""
-    def rows(lang: str, texts: list[bytes], codes: _Codes) -> Iterator[pd.DataFrame]:
-        text = (b" " + END + b" ").join(texts).lower().translate(_ENDS).replace(END, b" " + END + b" ")
-        words = text.split()
-        coded = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
-        for size in sizes:
-            parts, n = _grams(coded, size, None if filters is None else filters.value)
-            if not len(n):
-                continue
-            parts += [np.zeros(len(n), np.uint64)] * (3 - size)
-            word = None
-            if size == 1:
-                spelled = dict(zip(coded.tolist(), words, strict=True))
-                word = [spelled[c].decode() for c in parts[0].tolist()]
-            yield pd.DataFrame({"lang": lang, **{f"w{i + 1}": p.view(np.int64) for i, p in enumerate(parts)},
-                                "word": word, "n": n})
+def _count(docs: DataFrame, size: int, seed: int, filters: list[np.ndarray] = ()) -> DataFrame:
+    """How often each run of ``size`` words occurs, as codes ``w1, w2, ..``; single words with spelling and language."""
+    names = [f"w{i + 1}" for i in range(size)]
+    also = ["lang", "word"] if size == 1 else []
+    sent = docs.sparkSession.sparkContext.broadcast(list(filters))
+
+    def rows(lang: str, codes: _Codes, held: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        parts, n = _grams(np.concatenate(held), size, sent.value)
+        if len(n):
+            out = pd.DataFrame({**{c: p.view(np.int64) for c, p in zip(names, parts, strict=True)}, "n": n})
+            if also:
+                spelled = dict(zip(codes.values(), codes.keys()))
+                out["lang"], out["word"] = lang, [spelled[c].decode() for c in parts[0].tolist()]
+            yield out
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, texts, sizes_held = _Codes(seed), {}, {}
+        known: dict[str, _Codes] = {}
+        held: dict[str, list[np.ndarray]] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                texts.setdefault(lang, []).append(text.encode())
-                sizes_held[lang] = sizes_held.get(lang, 0) + len(text) // 6
-                if sizes_held[lang] > held:
-                    yield from rows(lang, texts.pop(lang), codes)
-                    sizes_held[lang] = 0
-                    codes = codes if len(codes) < 1_000_000 else _Codes(seed)
-        for lang, rest in texts.items():
-            yield from rows(lang, rest, codes)
-
-    return (docs.mapInPandas(work, COUNTED).groupBy("lang", "w1", "w2", "w3", "word").agg(F.sum("n").alias("n")))
+            for lang, texts in batch.groupby("lang", sort=False)["text"]:
+                codes, parts, at = known.setdefault(lang, _Codes(lang, seed)), held.setdefault(lang, []), 0
+                sizes = np.cumsum(texts.str.len().to_numpy(np.int64)) // 1_000_000
+                for stop in [*np.flatnonzero(np.diff(sizes)) + 1, len(texts)]:  # about a million characters at once
+                    text = (b" " + END + b" ").join([x.encode() for x in texts.iloc[at:stop]]).lower().translate(_ENDS)
+                    words, at = text.replace(END, b" " + END + b" ").split() + [END], stop
+                    parts.append(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)))
+                    if sum(map(len, parts)) > HELD or len(codes) > KNOWN:
+                        yield from rows(lang, codes, parts)
+                        parts.clear()
+                        if len(codes) > KNOWN:
+                            codes = known[lang] = _Codes(lang, seed)
+        for lang, parts in held.items():
+            if parts:
+                yield from rows(lang, known[lang], parts)
+
+    counted = docs.mapInPandas(work, ", ".join([*(f"{c} long" for c in names), "n long", *(f"{c} string" for c in also)]))
+    return counted.groupBy(*names, *also).agg(F.sum("n").alias("n"))
 
 
 def _whole(c: str | Column) -> Column:
@@ -107,19 +114,6 @@ def _score(l: str, r: str) -> Column:
                   f" DIV (CAST({l} AS DECIMAL(18,0)) * CAST({r} AS DECIMAL(18,0))) AS BIGINT)")
 
 
-def _filters(pairs: DataFrame) -> np.ndarray:
-    """Three bit fields of fixed size, as rows: pairs marked ``head``, ``tail`` and ``best``."""
-    place = F.col("w1").bitwiseXOR(F.shiftrightunsigned("w2", 7)).bitwiseAND(F.lit(FILTER_BITS - 1))
-    bit = F.expr("shiftleft(1L, CAST(place_ & 63 AS INT))")
-    marked = pairs.withColumn("place_", place).groupBy(F.shiftright("place_", 6).alias("at")).agg(
-        *[F.bit_or(F.when(F.col(c), bit).otherwise(F.lit(0).cast("long"))).alias(c) for c in ("head", "tail", "best")])
-    found = marked.toPandas()
-    bits = np.zeros((3, FILTER_BITS // 64), np.uint64)
-    for row, c in zip(bits, ("head", "tail", "best"), strict=True):
-        row[found["at"].to_numpy(np.int64)] = found[c].to_numpy(np.int64).view(np.uint64)
-    return bits
-
-
 def top_phrases(docs: DataFrame, top: int = 2000, least: int = 10, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The ``top`` phrases of each language by how strongly their parts attract each other.
 
@@ -131,9 +125,9 @@ def top_phrases(docs: DataFrame, top: int = 2000, least: int = 10, text_col: str
     at least half as often.  Returns ``lang, rank, phrase, a, l, r, n, score`` with ``n`` the
     words of the language; ties go by ``a`` descending, then by the phrase's bytes.
 
-    The search is best first.  Words and pairs are counted in one pass.  What a pair's count
-    allows an extension to score (at most the pair's share of its outer word) bounds every
-    phrase that grows from it, so a second pass counts only triples that may still reach a
+    The search is best first.  Words are counted, then pairs of frequent words.  What a pair's
+    count allows an extension to score (at most the pair's share of its outer word) bounds every
+    phrase that grows from it, so the last pass counts only triples that may still reach a
     language's threshold or may drop a pair above it.  If fewer than ``top`` phrases survive
     above the threshold, it is lowered and the pass repeated.  Filters of fixed size carry the
     open pairs to the tasks; a false hit there only counts a triple too many.
@@ -141,23 +135,21 @@ def top_phrases(docs: DataFrame, top: int = 2000, least: int = 10, text_col: str
     Null texts are empty, a null language is ``und``, repeated rows count each time, an empty
     table gives no phrases; other columns are not used.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text <> ''")
     seed = 0
     while True:
-        counted = cut_lineage(_count(rows, (1, 2), seed).where((F.col("w2") == 0) | (F.col("n") >= least)))
-        words = counted.where("w2 = 0").select("lang", F.col("w1").alias("w"), "word", "n")
-        shared = words.groupBy("w").agg(F.min("word").alias("x"), F.max("word").alias("y")).where("x <> y")
-        if shared.isEmpty():  # else two words have one code: count again with other codes
+        words = cut_lineage(_count(rows, 1, seed).withColumnRenamed("w1", "w"))
+        if words.groupBy("w").count().where("count > 1").isEmpty():
             break
-        seed += 1
+        seed += 1  # two words have one code: count again with other codes
+    frequent = words.where(F.col("n") >= least)
 
     def known(name: str, word: str) -> DataFrame:
-        return words.where(F.col("n") >= least).select("lang", F.col("w").alias(word), F.col("n").alias(name))
+        return frequent.select(F.col("w").alias(word), F.col("n").alias(name))
 
-    pairs = counted.where("w2 <> 0").select("lang", "w1", "w2", F.col("n").alias("a"))
-    pairs = cut_lineage(pairs.join(known("l", "w1"), ["lang", "w1"]).join(known("r", "w2"), ["lang", "w2"])
-                        .withColumn("score", _score("l", "r")))
+    pairs = _count(rows, 2, seed, [bit_filter(frequent, F.col("w"))]).where(F.col("n") >= least).withColumnRenamed("n", "a")
+    pairs = cut_lineage(pairs.join(frequent.select("lang", F.col("w").alias("w1"), F.col("n").alias("l")), "w1")
+                        .join(known("r", "w2"), "w2").withColumn("score", _score("l", "r")))
     place = 2 * top
     while True:
         ranked = pairs.selectExpr("lang", "score", "row_number() OVER (PARTITION BY lang ORDER BY score DESC) AS at")
@@ -167,16 +159,16 @@ def top_phrases(docs: DataFrame, top: int = 2000, least: int = 10, text_col: str
         open_pairs = pairs.join(limits, "lang").select(
             "*", (share >= _whole("limit") * _whole("l")).alias("head"), (share >= _whole("limit") * _whole("r")).alias("tail"),
             (F.col("score") >= F.col("limit")).alias("best"))
-        filters = spark.sparkContext.broadcast(_filters(open_pairs))
-        triples = _count(rows, (3,), seed, filters).where(F.col("n") >= least).select("lang", "w1", "w2", "w3", F.col("n").alias("a"))
+        key = F.col("w1").bitwiseXOR(F.shiftrightunsigned("w2", 7))
+        filters = [bit_filter(open_pairs.where(c), key) for c in ("head", "tail", "best")]
+        triples = _count(rows, 3, seed, filters).where(F.col("n") >= least).withColumnRenamed("n", "a")
         triples = cut_lineage(
-            triples.join(known("l1", "w1"), ["lang", "w1"]).join(known("r2", "w3"), ["lang", "w3"])
-            .join(pairs.select("lang", "w1", "w2", F.col("a").alias("l2")), ["lang", "w1", "w2"])
-            .join(pairs.select("lang", F.col("w1").alias("w2"), F.col("w2").alias("w3"), F.col("a").alias("r1")), ["lang", "w2", "w3"])
+            triples.join(pairs.select("lang", "w1", "w2", F.col("l").alias("l1"), F.col("a").alias("l2")), ["w1", "w2"])
+            .join(pairs.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"), F.col("a").alias("r1"), F.col("r").alias("r2")), ["w2", "w3"])
             .withColumn("s1", _score("l1", "r1")).withColumn("s2", _score("l2", "r2")))
-        holds = triples.select("lang", "w1", "w2", F.col("a").alias("longer")).union(triples.select("lang", "w2", "w3", "a"))
-        holds = holds.groupBy("lang", "w1", "w2").agg(F.max("longer").alias("longer"))
-        alone = (open_pairs.where("best").join(holds, ["lang", "w1", "w2"], "left").where("longer IS NULL OR 2 * longer < a")
+        holds = triples.select("w1", "w2", F.col("a").alias("longer")).union(triples.select("w2", "w3", "a"))
+        holds = holds.groupBy("w1", "w2").agg(F.max("longer").alias("longer"))
+        alone = (open_pairs.where("best").join(holds, ["w1", "w2"], "left").where("longer IS NULL OR 2 * longer < a")
                  .select("lang", "w1", "w2", F.lit(0).cast("long").alias("w3"), "a", "l", "r", "score"))
         first = F.col("s1") <= F.col("s2")
         grown = triples.select("lang", "w1", "w2", "w3", "a", F.when(first, F.col("l1")).otherwise(F.col("l2")).alias("l"),
@@ -188,9 +180,9 @@ def top_phrases(docs: DataFrame, top: int = 2000, least: int = 10, text_col: str
             break
         place *= 4
 
-    spelled = lambda w, name: words.select("lang", F.col("w").alias(w), F.col("word").alias(name))
-    out = (found.join(spelled("w1", "x"), ["lang", "w1"]).join(spelled("w2", "y"), ["lang", "w2"])
-           .join(spelled("w3", "z"), ["lang", "w3"], "left").withColumn("phrase", F.concat_ws(" ", "x", "y", "z")))
+    spelled = lambda w, name: frequent.select(F.col("w").alias(w), F.col("word").alias(name))
+    out = (found.join(spelled("w1", "x"), "w1").join(spelled("w2", "y"), "w2").join(spelled("w3", "z"), "w3", "left")
+          .withColumn("phrase", F.concat_ws(" ", "x", "y", "z")))
     best = out.selectExpr("lang", "row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank",
                           "phrase", "a", "l", "r", "score").where(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
