@@ -217,10 +217,9 @@ def repeated_passages(docs: DataFrame, size: int = 200, anchor: int = 64, crowd:
             .mapInPandas(_each_start(size), "anchor long, stretch long, n long, string long, lo long"))
     common = each.groupBy("anchor", "string").agg(F.sum("n").alias("total")).where("total > 1").select("anchor", "string")
     single = each.join(common, ["anchor", "string"], "left_semi").select("anchor", "stretch", "lo", (F.col("lo") + 1).alias("hi"))
-    found = alike.union(near).union(single).groupBy("anchor", "stretch").agg(F.collect_list(F.struct("lo", "hi")).alias("found"))
-    spans = cut.select("t1", "t2", "anchor", "stretch", "start").join(found, ["anchor", "stretch"]).select(
-        "t1", "t2", F.explode("found").alias("f"), "start").select(
-        "t1", "t2", F.struct((F.col("start") + F.col("f.lo")).alias("lo"), (F.col("start") + F.col("f.hi") - 1 + size).alias("hi")).alias("span"))
+    # Both sides are shuffled as they are, so adaptive execution can split a stretch found very often.
+    found = cut.select("t1", "t2", "anchor", "stretch", "start").join(alike.union(near).union(single), ["anchor", "stretch"])
+    spans = found.select("t1", "t2", F.struct((F.col("start") + F.col("lo")).alias("lo"), (F.col("start") + F.col("hi") - 1 + size).alias("hi")).alias("span"))
     return (spans.groupBy("t1", "t2").agg(F.array_sort(F.collect_set("span")).alias("spans"))
             .mapInPandas(_joined, "t1 long, t2 long, spans array<struct<lo: long, hi: long>>"))
 

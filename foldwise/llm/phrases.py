@@ -152,9 +152,11 @@ def top_phrases(docs: DataFrame, top: int = 2000, least: int = 10, text_col: str
                         .join(known("r", "w2"), "w2").withColumn("score", _score("l", "r")))
     place = 2 * top
     while True:
-        ranked = pairs.selectExpr("lang", "score", "row_number() OVER (PARTITION BY lang ORDER BY score DESC) AS at")
-        limits = cut_lineage(ranked.where(F.col("at") <= place).groupBy("lang").agg(
-            F.when(F.count(F.lit(1)) < place, 0).otherwise(F.min("score")).alias("limit")))
+        # A language has at most 1,000,001 different scores, however many pairs.
+        ranked = pairs.groupBy("lang", "score").count().selectExpr(
+            "lang", "score", "sum(count) OVER (PARTITION BY lang ORDER BY score DESC) AS at")
+        limits = cut_lineage(ranked.groupBy("lang").agg(
+            F.coalesce(F.max(F.when(F.col("at") >= place, F.col("score"))), F.lit(0)).alias("limit")))
         share = F.lit(1_000_000).cast("decimal(7,0)") * _whole("a")
         open_pairs = pairs.join(limits, "lang").select(
             "*", (share >= _whole("limit") * _whole("l")).alias("head"), (share >= _whole("limit") * _whole("r")).alias("tail"),
