@@ -51,7 +51,7 @@ def fit_channels(df: DataFrame) -> Boosted:
     sizes = df.groupBy("open_channels").agg((1 / F.count(F.lit(1))).alias("weight_"))
     known = F.transform(F.sequence(F.lit(0), F.lit(CHANNELS - 1)), lambda k: (k == F.col("open_channels")).cast("double"))
     return fit_boosted(df.join(F.broadcast(sizes), "open_channels"), FEATURES, known, CHANNELS, "fold", range(5),
-                       F.col("weight_"), rounds=30, patience=3, rate=0.5, by_f1=True)
+                       F.col("weight_"), rounds=30, patience=2, gain=0.02, rate=0.6, by_f1=True)
 
 
 def signal_channel_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
