@@ -13,6 +13,9 @@ from foldwise.session import cut_lineage
 
 #: A line is boilerplate when at least this many of a host's different texts have it, however large the host is.
 LINE_TEXTS = 10
+#: Lines with fewer ordinary words are no boilerplate: code, brackets, headings and short answers recur in good texts.
+LINE_WORDS = 4
+ORDINARY = r"(?<![^ ])\p{L}{2,}[.,:;!?]?(?![^ ])"
 #: Texts that share this much of their five-word windows are copies of each other and count once.
 COPIED = 0.5
 #: Least window hashes kept of a text to estimate what it shares, and those by which copies are found.
@@ -78,8 +81,8 @@ def host_key(host_col: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(host_col).cast("string")), F.lit(""))
 
 
-def document_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """``(id, host, same, at, line, words)``: the hashed lines of each text that have a word.
+def document_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str, line_words: int = LINE_WORDS) -> DataFrame:
+    """``(id, host, same, at, line, words)``: the hashed lines of each text with ``line_words`` ordinary words.
 
     Lines are normalized: lower case, digits as zeros, white space as one space.  ``same``
     hashes the whole text, ``at`` is the line's place.
@@ -88,14 +91,16 @@ def document_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str) -
     rows = docs.select(F.col(id_col).alias("id"), host_key(host_col).alias("host"),
                        F.xxhash64(text).alias("same"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), SPACE + "+", " "), "[0-9]", "0"))
-    return rows.withColumn("line", plain).where("line <> ''").withColumns({
-        "words": F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "))) + 1, "line": F.xxhash64("line")})
+    rows = rows.withColumn("line", plain).where("line <> ''").withColumn(
+        "words", F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "))) + 1)
+    long = (F.col("words") >= line_words) & (F.regexp_count("line", F.lit(ORDINARY)) >= line_words)
+    return rows.where(long).withColumn("line", F.xxhash64("line"))
 
 
-def repeated_lines(lines: DataFrame, text: str) -> DataFrame:
+def repeated_lines(lines: DataFrame, text: str, line_texts: int = LINE_TEXTS) -> DataFrame:
     """``(host, line)`` of the lines that too many of a host's texts have, equal ``text`` counting once."""
     found = lines.groupBy("host", "line", text).agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("one").alias("n"))
-    return found.where(F.col("n") >= LINE_TEXTS).select("host", "line")
+    return found.where(F.col("n") >= line_texts).select("host", "line")
 
 
 def window_sketch(text: Column) -> Column:
@@ -124,38 +129,41 @@ def copied_texts(texts: DataFrame) -> DataFrame:
             .groupBy("host", "same").agg(F.min("copy_of").alias("copy_of")))
 
 
-def boilerplate_places(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
+def boilerplate_places(docs: DataFrame, id_col: str, text_col: str, host_col: str, line_texts: int = LINE_TEXTS,
+                       line_words: int = LINE_WORDS) -> DataFrame:
     """``(id, same, places, removed)``: where each text has boilerplate, and its words there.
 
     Lines count across different texts only: a text is no boilerplate for being copied often,
     with or without changes.  Near copies are looked for among texts with repeated lines.
     """
-    lines = document_lines(docs, id_col, text_col, host_col)
-    hit = cut_lineage(join_few(lines, cut_lineage(repeated_lines(lines, "same")), ["host", "line"], "inner"))
+    lines = document_lines(docs, id_col, text_col, host_col, line_words)
+    hit = cut_lineage(join_few(lines, cut_lineage(repeated_lines(lines, "same", line_texts)), ["host", "line"], "inner"))
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(host_key(host_col).alias("host"), F.xxhash64(text).alias("same"), text.alias("text"))
     texts = join_few(texts, cut_lineage(hit.select("host", "same").distinct()), ["host", "same"], "left_semi")
     sketches = cut_lineage(texts.select("host", "same", window_sketch(F.col("text")).alias("sketch")).dropDuplicates(["host", "same"]))
     counted = hit.select("host", "line", "same").distinct().join(copied_texts(sketches), ["host", "same"], "left")
-    common = cut_lineage(repeated_lines(counted.withColumn("text", F.coalesce("copy_of", "same")), "text"))
+    common = cut_lineage(repeated_lines(counted.withColumn("text", F.coalesce("copy_of", "same")), "text", line_texts))
     return cut_lineage(join_few(hit, common, ["host", "line"], "inner").groupBy("id", "same").agg(
         F.collect_set(F.struct("at", "words")).alias("hit")).select(
         "id", "same", F.transform("hit", lambda x: x["at"]).alias("places"),
         F.aggregate("hit", F.lit(0), lambda total, x: total + x["words"]).cast("long").alias("removed")))
 
 
-def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                    line_texts: int = LINE_TEXTS, line_words: int = LINE_WORDS) -> DataFrame:
     """Add the basic measures, ``n_removed_words``, ``boilerplate`` (places of lines) and ``kept``.
 
     A document is kept if it passes the basic rules and if lines that its host repeats
-    across otherwise different documents make up at most half of its words.  Null and empty texts have no words
-    and fail; a null host is a host; repeated rows are judged alike; an empty table gives an
+    across otherwise different documents make up at most half of its words.  A line counts from
+    ``line_texts`` documents and ``line_words`` ordinary words (letters only) on, so lines of code,
+    brackets and headings stay however large the host is.  Null and empty texts have no words and fail; a null host is a host; repeated rows are judged alike; an empty table gives an
     empty result.  Columns of ``docs`` with a name of the added ones are replaced.
     """
     added = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
              "n_removed_words", "boilerplate", "kept"}
     docs = docs.drop(*[c for c in docs.columns if c.lower() in added and c not in (id_col, text_col, host_col)])
-    places = boilerplate_places(docs, id_col, text_col, host_col)
+    places = boilerplate_places(docs, id_col, text_col, host_col, line_texts, line_words)
     key, same = fresh(docs, "key_"), fresh(docs, "same_")
     places = places.select(F.col("id").alias(key), F.col("same").alias(same), F.col("places").alias("boilerplate"),
                            F.col("removed").alias("n_removed_words"))
