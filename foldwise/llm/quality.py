@@ -13,9 +13,9 @@ from foldwise.session import cut_lineage
 
 #: A line is boilerplate when at least this many of a host's different texts have it, however large the host is.
 LINE_TEXTS = 10
-#: Lines with fewer ordinary words are no boilerplate: code, brackets, headings and short answers recur in good texts.
-LINE_WORDS = 4
-ORDINARY = r"(?<![^ ])\p{L}{2,}[.,:;!?]?(?![^ ])"
+#: Lines with fewer words, or with more characters of code, are no boilerplate: they recur in good texts.
+LINE_WORDS, LINE_CODE = 4, 2
+CODE = "(){}[]<>=;_+*\\\"'"
 #: Texts that share this much of their five-word windows are copies of each other and count once.
 COPIED = 0.5
 #: Least window hashes kept of a text to estimate what it shares, and those by which copies are found.
@@ -82,7 +82,7 @@ def host_key(host_col: str) -> Column:
 
 
 def document_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str, line_words: int = LINE_WORDS) -> DataFrame:
-    """``(id, host, same, at, line, words)``: the hashed lines of each text with ``line_words`` ordinary words.
+    """``(id, host, same, at, line, words)``: the hashed lines of each text with ``line_words`` words and little code.
 
     Lines are normalized: lower case, digits as zeros, white space as one space.  ``same``
     hashes the whole text, ``at`` is the line's place.
@@ -91,10 +91,11 @@ def document_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str, l
     rows = docs.select(F.col(id_col).alias("id"), host_key(host_col).alias("host"),
                        F.xxhash64(text).alias("same"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), SPACE + "+", " "), "[0-9]", "0"))
-    rows = rows.withColumn("line", plain).where("line <> ''").withColumn(
-        "words", F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "))) + 1)
-    long = (F.col("words") >= line_words) & (F.regexp_count("line", F.lit(ORDINARY)) >= line_words)
-    return rows.where(long).withColumn("line", F.xxhash64("line"))
+    # Judged on the line as it is, which is cheap, before the others are normalized.
+    prose = F.col("line").rlike(rf"(?:\S++\s++){{{line_words - 1}}}+\S") & (
+        F.length("line") - F.length(F.translate("line", CODE, "")) <= LINE_CODE)
+    return rows.where(prose).withColumn("line", plain).withColumns({
+        "words": F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "))) + 1, "line": F.xxhash64("line")})
 
 
 def repeated_lines(lines: DataFrame, text: str, line_texts: int = LINE_TEXTS) -> DataFrame:
@@ -156,8 +157,8 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A document is kept if it passes the basic rules and if lines that its host repeats
     across otherwise different documents make up at most half of its words.  A line counts from
-    ``line_texts`` documents and ``line_words`` ordinary words (letters only) on, so lines of code,
-    brackets and headings stay however large the host is.  Null and empty texts have no words and fail; a null host is a host; repeated rows are judged alike; an empty table gives an
+    ``line_texts`` documents and ``line_words`` words on, if it has at most two characters of code,
+    so code, brackets and headings stay however large the host is.  Null and empty texts have no words and fail; a null host is a host; repeated rows are judged alike; an empty table gives an
     empty result.  Columns of ``docs`` with a name of the added ones are replaced.
     """
     added = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
