@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.llm.common import read_table, whole_groups
+from foldwise.llm.common import read_table
 from foldwise.session import cut_lineage
 
 #: Projected dimensions (even, for the closed form below) and the certainty of the stopping test.
@@ -115,21 +115,39 @@ def search_block(vectors: np.ndarray, first: np.ndarray, queries: np.ndarray, bo
     return np.nonzero(found)[0], places[found]
 
 
-def _search(width: int, k: int) -> Callable[[pd.DataFrame], pd.DataFrame | None]:
-    """For whole blocks of vectors and queries: the ids that the queries find, with their scores."""
-    def work(rows: pd.DataFrame) -> pd.DataFrame | None:
-        out = []
-        for _, block in rows.groupby("block", sort=False):
-            asked = block["asked"].notna().to_numpy()
-            if asked.all() or not asked.any():
-                continue
-            vectors, queries, ids = _stacked(block["vector"][~asked], width), _stacked(block["vector"][asked], width), block["ids"][~asked]
-            who, at = search_block(vectors, np.array([i[0] for i in ids]), queries, block["bound"][asked].to_numpy(), k)
-            length = lambda v: np.sqrt((v * v).sum(axis=1))
-            score = (queries[who] * vectors[at]).sum(axis=1) / (length(queries)[who] * length(vectors)[at])
-            out.append(pd.DataFrame({"asked": block["asked"][asked].to_numpy(np.int64)[who], "id": ids.to_numpy()[at], "score": score}))
-        return pd.concat(out).explode("id") if out else None
-    return work
+def _search(width: int, k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The ids that queries find in the block they visit, with their scores.
+
+    Rows come by block, its vectors before its queries: a task holds the vectors of one block
+    and one batch of queries, however many queries visit it.
+    """
+    def search(near: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        vectors, queries, ids = _stacked(near["vector"], width), _stacked(asked["vector"], width), near["ids"]
+        who, at = search_block(vectors, np.array([i[0] for i in ids]), queries, asked["bound"].to_numpy(), k)
+        length = lambda v: np.sqrt((v * v).sum(axis=1))
+        score = (queries[who] * vectors[at]).sum(axis=1) / (length(queries)[who] * length(vectors)[at])
+        return pd.DataFrame({"asked": asked["asked"].to_numpy(np.int64)[who], "id": ids.to_numpy()[at], "score": score})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, held = None, []
+        for batch in batches:
+            out = []
+            for key, rows in batch.groupby("block", sort=False):
+                if key != block:
+                    block, held = key, []
+                query = rows["asked"].notna().to_numpy()
+                if not query.all():
+                    held.append(rows[~query])
+                if query.any() and held:
+                    held = [pd.concat(held)] if len(held) > 1 else held
+                    out.append(search(held[0], rows[query]))
+            if out:
+                yield pd.concat(out).explode("id")
+    return run
+
+
+#: Visits that are put into one batch.
+VISITS = 10_000
 
 
 def nearest_neighbours(vectors: DataFrame, every: int = 50, k: int = 5, id_col: str = "vec_id",
@@ -174,6 +192,11 @@ def nearest_neighbours(vectors: DataFrame, every: int = 50, k: int = 5, id_col:
                 if not len(batch):
                     continue
                 points, out = unit(_stacked(batch["vector"], width)) @ look, []
+
+                def told(out: list[tuple[int, int]]) -> pd.DataFrame:
+                    at = [i for i, _ in out]
+                    return pd.DataFrame({"asked": batch["first"].to_numpy()[at], "vector": batch["vector"].to_numpy()[at],
+                                         "bound": batch["bound"].to_numpy()[at], "block": [b for _, b in out]})
                 own = tree.cells(points) * parts + batch["first"].to_numpy() % parts
                 for i, (point, bound) in enumerate(zip(points, batch["bound"], strict=True)):
                     if home:
@@ -182,9 +205,10 @@ def nearest_neighbours(vectors: DataFrame, every: int = 50, k: int = 5, id_col:
                     open_ = chi_square(box_distance(point, tree.low, tree.high) / max(bound, 1e-12)) < CERTAINTY
                     blocks = (np.flatnonzero(open_)[:, None] * parts + np.arange(parts)).ravel()
                     out += [(i, b) for b in blocks if b != own[i]]
-                at = [i for i, _ in out]
-                yield pd.DataFrame({"asked": batch["first"].to_numpy()[at], "vector": batch["vector"].to_numpy()[at],
-                                    "bound": batch["bound"].to_numpy()[at], "block": [b for _, b in out]})
+                    while len(out) >= VISITS:
+                        yield told(out[:VISITS])
+                        out = out[VISITS:]
+                yield told(out)
         return run
 
     blocks = cut_lineage(classes.mapInPandas(place, "vector array<double>, ids array<long>, first long, block long")).select(
@@ -193,8 +217,8 @@ def nearest_neighbours(vectors: DataFrame, every: int = 50, k: int = 5, id_col:
     def found(home: bool, bounded: DataFrame) -> DataFrame:
         sent = bounded.mapInPandas(visits(home), "asked long, vector array<double>, bound double, block long")
         both = blocks.unionByName(sent.withColumn("ids", F.lit(None).cast("array<long>")))
-        return cut_lineage(both.repartition("block").sortWithinPartitions("block").mapInPandas(
-            whole_groups("block", _search(width, k + 1)), "asked long, id long, score double"))
+        return cut_lineage(both.repartition("block").sortWithinPartitions("block", F.asc_nulls_first("asked")).mapInPandas(
+            _search(width, k + 1), "asked long, id long, score double"))
 
     near = found(True, asked.withColumn("bound", F.lit(float("inf"))))
     best = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "id"))
