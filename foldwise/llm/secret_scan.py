@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -26,12 +28,19 @@ URL = re.compile(r"(?<=://)[^\s/:@]{1,256}:[^\s/:@]{6,256}(?=@)")
 JWT = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+")
 OPAQUE = re.compile(r"[A-Za-z0-9+/_-]{24,}")
 
+#: Random strings change between capitals, small letters and digits at about 45% of their places
+#: (words that start with a capital not counted), names and addresses at far fewer.
+CHANGES = re.compile(r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
+RANDOM = 0.25
+#: Hexadecimal strings after such words are checksums or versions.  They are listed, but not live.
+CHECKSUM = re.compile(r"(?i:\b(?:commit|revision|checksum|digest|etag|sha-?[0-9]*|md5|crc32)(?:sum)?\b[\s\"'`:=#(]{0,4})\Z")
+
 #: A credential found with at least this many owners, or in this many repositories of more
 #: than one owner, is a published example.
 EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 5, 50
 
 _FOUND = ("id {0}, owner string, repository string, n_assign long, n_access long, n_hex long, base_sha256 string, "
-          "found array<struct<start:long,rank:int,stop:long,value:long>>")
+          "found array<struct<start:long,rank:int,stop:long,value:long,checksum:boolean>>")
 
 
 def find_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -48,11 +57,15 @@ def find_spans(text: str) -> list[tuple[int, int, int, str]]:
         found += [(m.start(), 4, m.end(), m[0]) for m in URL.finditer(text)]
     if "eyJ" in text:
         found += [(m.start(), 5, m.end(), m[0]) for m in JWT.finditer(text)]
+    found.sort()
+    starts, ends = [s for s, *_ in found], [*accumulate((e for _, _, e, _ in found), max)]
     for m in OPAQUE.finditer(text):
         word = m[0]
         mixed = any(c.isdigit() for c in word) and word.lower() != word and word.upper() != word
-        if mixed and len(set(word)) >= 12 and not any(s < m.end() and m.start() < e for s, _, e, _ in found):
-            found.append((m.start(), 6, m.end(), word))
+        if mixed and len(set(word)) >= 12 and len(CHANGES.findall(word)) >= RANDOM * len(word):
+            before = bisect_left(starts, m.end())
+            if not before or ends[before - 1] <= m.start():
+                found.append((m.start(), 6, m.end(), word))
     return sorted(found)
 
 
@@ -67,7 +80,8 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = find_spans(text or "")
             base = [x for x in found if x[1] < 3]
             ranks = [x[1] for x in base]
-            spans = [(s, r, e, xxhash.xxh3_64_intdigest(v.encode()) - 2**63) for s, r, e, v in found]
+            spans = [(s, r, e, xxhash.xxh3_64_intdigest(v.encode()) - 2**63,
+                      r == 2 and CHECKSUM.search(text, max(s - 20, 0), s) is not None) for s, r, e, v in found]
             rows.append((id_, owner, repository, ranks.count(0), ranks.count(1), ranks.count(2),
                          hashlib.sha256(listed(base).encode()).hexdigest(), spans))
         yield pd.DataFrame(rows, columns=["id", "owner", "repository", "n_assign", "n_access", "n_hex", "base_sha256", "found"])
@@ -81,7 +95,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``base_sha256`` (the three basic kinds, whoever has them), ``spans`` (these and the
     further kinds that are live, as ``kind:start:end`` in code points) and ``live``, an array
     of all spans whose credential few owners have: those are to be removed.  A credential
-    that many owners or repositories share is an example from some manual and is left.
+    that many owners or repositories share is an example from some manual and is left, as are
+    hexadecimal strings that the text calls a checksum or a version.
     Null and empty texts have no spans; null owners and repositories count as one each;
     repeated rows count once towards the spread; an empty table gives an empty result;
     other columns are not used.
@@ -99,7 +114,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
               .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
     examples = spread.where((F.col("owners") >= EXAMPLE_OWNERS) | (F.col("owners") > 1) & (F.col("repositories") >= EXAMPLE_REPOSITORIES))
     judged = spans.withColumn("value", F.col("span.value")).join(examples.select("value", F.lit(True).alias("example")), "value", "left")
-    live = F.col("example").isNull()
+    live = F.col("example").isNull() & ~F.col("span.checksum")
     kind = F.element_at(F.array(*[F.lit(k) for k in KINDS]), F.col("span.rank") + 1)
     span = F.struct(F.col("span.start").alias("start"), F.col("span.rank").alias("rank"), F.col("span.stop").alias("stop"), kind.alias("kind"))
     lists = cut_lineage(judged.groupBy("row").agg(
