@@ -73,8 +73,8 @@ def format_turns(turns: list[Turn]) -> tuple[str, list[Span]]:
         back = parse(formatted)
         if [(role, text) for role, text, _ in back] == turns:
             return formatted, spans
-        # Everything before the first difference was read rightly; the turn there conflicts.
-        escaped.add(next(i for i, turn in enumerate(turns) if i >= len(back) or back[i][:2] != turn))
+        # A text can only break its own turn, so reading turns one by one finds all that conflict.
+        escaped |= {i for i, turn in enumerate(turns) if [b[:2] for b in parse(render([turn], set())[0])] != [turn]}
 
 
 def format_conversations(rows: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import secrets
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date
 from hashlib import blake2b
@@ -191,16 +192,9 @@ class Pseudonyms:
         taken: list[tuple[int, int, str, str]] = []
         for kind, pattern, replace in kinds:
             new = [(m.start(), m.end(), kind, out) for m in pattern.finditer(text) if (out := replace(m, back)) is not None]
-            if new and taken:
-                merged, last = [], 0
-                for span in sorted([(*s, 0) for s in taken] + [(*s, 1) for s in new], key=lambda s: (s[0], s[4])):
-                    if span[4] and (span[0] < last or any(s[0] < span[1] and span[0] < s[1] for s in taken)):
-                        continue
-                    merged.append(span[:4])
-                    last = span[1]
-                taken = merged
-            else:
-                taken = taken or new
+            starts = [s[0] for s in taken]
+            before = [bisect_left(starts, s[1]) for s in new]  # earlier kinds win where spans overlap
+            taken = sorted(taken + [s for s, i in zip(new, before, strict=True) if not i or taken[i - 1][1] <= s[0]])
         return taken
 
     def replace(self, text: str, back: bool = False) -> tuple[str, list[str]]:
