@@ -41,8 +41,14 @@ WORDINGS = {
 }
 #: How names are cited.
 OPENINGS = ["", "Licensed under", "Released under", "This work is licensed under", "Distributed under the terms of",
-            "This file is available under",
+            "This file is available under", "This project uses", "The source code is under",
             "This is free software; you can redistribute it and/or modify it, as published by the Free Software Foundation, under the terms of", "Copyright the authors, licensed under", "SPDX-License-Identifier:"]
+#: How the sentence may go on after a name.
+CLOSINGS = ["", "; you may not use this file except in compliance with the License", ", not under other terms"]
+#: What turns a citation into a statement about another licence, or none.
+DENIALS = ["This project is not licensed under", "The code was never released under", "The library is not available under", "It is no longer distributed under",
+           "This cannot be combined with code under", "The terms are incompatible with", "They differ from", "We do not use", "Unlike", "Instead of",
+           "Nothing here is licensed under", "It is neither published nor licensed under", "This isn't licensed under", "Do not confuse this with"]
 #: Statements with the same words that name no licence.
 OTHERS = ["You need a driving license to rent a car", "His license was revoked", "The license fee rose again", "License plates are checked at the gate",
           "Licensed under an agreement with the publisher", "Released under pressure from the public", "This work is licensed under a commercial contract",
@@ -61,12 +67,12 @@ KEYS = ["licen", "copyright", "public domain", "rights reserved", "gpl", "cc by"
 
 #: Marks of comments at the start and end of lines.
 COMMENT = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+!?|#+|;+|--+|%+|<!--+|(?:rem|dnl)\b)[ \t]*|[ \t]*(?:\*+/|--+>|\r)[ \t]*$"
-#: Lines over which the wording of a notice may be wrapped.
-WRAPPED = 4
+#: Words of the longest wording: lines are read together until they surely hold it, however it is wrapped.
+LONGEST = max(len(w.split()) for known in WORDINGS.values() for w in known)
 
 #: Buckets for hashed n-grams; ordinary documents and statements used for training, at most.
 BUCKETS, BACKGROUND_TEXTS, BACKGROUND = 4096, 400, 4000
-#: Share of unknown statements, held out from training, that may pass as known.
+#: Share of the held-out statements with licence words, but without a licence, that may pass as known.
 MISTAKES = 0.01
 #: Share of a known wording's n-grams that a statement must have.
 ALIKE = 0.8
@@ -85,6 +91,22 @@ def sentences(text: Column) -> Column:
     return F.split(plain, r"\n\s*\n|\.\s+")
 
 
+def wrapped_runs(lines: Column) -> Column:
+    """Neighbouring lines joined: from each line on, two, three and more, until they cover ``LONGEST`` words."""
+    spoken = F.filter(lines, lambda line: F.rlike(line, F.lit(r"[\p{L}\p{N}]")))
+
+    def joined(run: Column, line: Column) -> Column:
+        said = F.concat(run["said"], F.lit(" "), line)
+        return F.when(run["n"] >= LONGEST, run).otherwise(F.struct(
+            said.alias("said"), (run["n"] + F.size(F.split(F.trim(line), r"\s+"))).alias("n"), F.concat(run["runs"], F.array(said)).alias("runs")))
+
+    def from_each(ls: Column) -> Column:
+        return F.flatten(F.transform(ls, lambda line, i: F.aggregate(
+            F.slice(ls, i + 2, F.lit(LONGEST)), F.struct(line.alias("said"), F.lit(0).alias("n"), F.array().cast("array<string>").alias("runs")),
+            joined, lambda run: run["runs"])))
+    return F.transform(F.array(spoken), from_each)[0]
+
+
 def grams(statement: Column) -> Column:
     """Buckets of a statement's words and pairs of words, whatever stands between them."""
     words = F.array_remove(F.split(F.lower(statement), r"[^\p{L}\p{N}]+"), "")
@@ -120,7 +142,7 @@ class LicenceModel:
 
         def confirmed(score: Column) -> Column:
             alike = F.exists(F.get(known, score["best"]), lambda k: F.size(F.array_intersect(k, found)) >= ALIKE * F.size(k))
-            return F.when((score["best"] > 0) & (score["chance"] >= self.cut) & alike,
+            return F.when((score["best"] > 0) & (score["chance"] > self.cut) & alike,
                           F.get(constant(list(self.families), "array<string>"), score["best"])).otherwise("unknown")
         return F.transform(F.array(self.scores(found)), confirmed)[0]
 
@@ -128,19 +150,26 @@ class LicenceModel:
 def fit_licence_model(docs: DataFrame, text_col: str = "text") -> LicenceModel:
     """Fit the classifier on the wordings above and on a bounded sample of ordinary statements.
 
-    A fifth of the ordinary statements and of ``OTHERS`` with changed openings is held out.
-    The chance above which a family counts is set so that at most ``MISTAKES`` of them pass.
+    A fifth of the statements that hold licence words but state no licence (``DENIALS`` of
+    every name, and ``OTHERS``) is held out.  The chance above which a family counts is set so
+    that at most ``MISTAKES`` of them pass.
     """
     spark, families = docs.sparkSession, ["unknown", *WORDINGS]
-    cited = [(i, f"{o} {w}".strip()) for i, f in enumerate(families) if i for w in WORDINGS[f] for o in OPENINGS]
+    cited = [(i, f"{o} {w}{c}".strip()) for i, f in enumerate(families) if i for w in WORDINGS[f] for o in OPENINGS for c in CLOSINGS]
     cited += [(families.index(f), f"{o} {t}") for f in TAGS for t in TAGS[f] for o in TAG_OPENINGS]
+    plain_name = lambda t: re.sub("-[0-9].*", "", t)  # an identifier without its version
+    cited += [(families.index(f), f"{o} {plain_name(t)} licensed") for f in TAGS for t in TAGS[f] for o in ("", "The code is", "This is", "All files are")]
+    cited += [(0, f"{o} {w}") for f in TAGS for w in [*WORDINGS[f], *TAGS[f]] if len(w.split()) < 10 for o in DENIALS]
+    cited += [(0, f"{o} {plain_name(t)} licensed") for f in TAGS for t in TAGS[f] for o in ("The code is not", "This isn't", "It was never")]
     cited += [(0, f"{o} {w}".strip()) for w in OTHERS for o in ("", "Therefore", "In most cases", "We know that", "It is said:")]
     given = spark.range(1).select(F.inline(constant([{"label": i, "said": s} for i, s in cited], "array<struct<label:int,said:string>>")))
-    texts = docs.where(F.col(text_col).isNotNull()).select(text_col).orderBy(F.xxhash64(text_col), text_col).limit(BACKGROUND_TEXTS)
-    plain = texts.select(F.explode(F.transform(sentences(F.col(text_col)), lambda s: F.translate(s, "\n", " "))).alias("said")).where(~has_key(F.col("said"))).distinct()
+    hashed = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("h"))
+    chosen = [r.h for r in hashed.select("h").distinct().orderBy("h").limit(BACKGROUND_TEXTS).collect()]
+    texts = hashed.where(F.col("h").isin(chosen)).groupBy("h").agg(F.min("text").alias("text"))  # only the chosen texts are moved
+    plain = texts.select(F.explode(F.transform(sentences(F.col("text")), lambda s: F.translate(s, "\n", " "))).alias("said")).where(~has_key(F.col("said"))).distinct()
     plain = plain.orderBy(F.xxhash64("said")).limit(BACKGROUND).select(F.lit(0).alias("label"), "said")
     rows = cut_lineage(given.union(plain).select("label", "said", grams(F.col("said")).alias("grams")).where(F.size("grams") > 0)
-                       .withColumn("held", (F.col("label") == 0) & (F.pmod(F.xxhash64("said"), F.lit(5)) == 0)).repartition(4))
+                       .withColumn("held", (F.col("label") == 0) & has_key(F.lower("said")) & (F.pmod(F.xxhash64("said"), F.lit(5)) == 0)).repartition(4))
 
     words = F.col("grams").cast("array<string>")
     train = rows.where("not held").withColumn("words", words)
@@ -151,8 +180,9 @@ def fit_licence_model(docs: DataFrame, text_col: str = "text") -> LicenceModel:
     weights = [by_bucket.get(i, [0.0] * len(families)) for i in range(BUCKETS)]
 
     known: list[list[list[int]]] = [[] for _ in families]
-    short = {f: sorted({f"{o.rstrip(':').replace('-', ' ').split()[-1]} {re.sub('-[0-9].*', '', t)}" for t in TAGS.get(f, []) for o in TAG_OPENINGS})
-             for f in WORDINGS}  # the last word before an identifier, and the identifier without its version
+    short = {f: sorted({f"{o.rstrip(':').replace('-', ' ').split()[-1]} {plain_name(t)}" for t in TAGS.get(f, []) for o in TAG_OPENINGS}
+                       | {f"{plain_name(t)} licensed" for t in TAGS.get(f, [])})
+             for f in WORDINGS}  # an identifier with the last word before it, or with the word after it
     names = spark.range(1).select(F.inline(constant([{"label": i, "said": w} for i, f in enumerate(families) if i for w in WORDINGS[f] + short[f]],
                                                     "array<struct<label:int,said:string>>")))
     for label, found in names.select("label", grams(F.regexp_replace("said", "^(?:the|an?) ", ""))).collect():  # the constants above
@@ -161,7 +191,7 @@ def fit_licence_model(docs: DataFrame, text_col: str = "text") -> LicenceModel:
     score = model.scores(F.col("grams"))
     wrong = rows.where("held").select(score.alias("s")).agg(
         F.percentile(F.when(F.col("s.best") > 0, F.col("s.chance")).otherwise(0.0), F.lit(1 - MISTAKES))).first()[0]
-    model.cut = min(max(0.5, wrong or 0.0), 0.9)
+    model.cut = max(0.5, wrong or 0.0)
     return model
 
 
@@ -170,8 +200,9 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns per row of ``docs`` its id, ``licences`` (families found, sorted, comma-joined),
     ``n_statements`` (statements that name one of them) and ``n_unknown`` (statements that
-    speak of licences or rights but name no known one).  A notice may be wrapped over lines.  Null and empty texts state nothing; repeated
-    rows are treated alike; an empty table gives an empty result; other columns are not used.
+    speak of licences or rights but name no known one).  A notice may be wrapped over any number
+    of lines.  Null and empty texts state nothing; repeated rows are treated alike; an empty
+    table gives an empty result; other columns are not used.
     Each text is read where it lies: nothing is shuffled.
     """
     model = model or fit_licence_model(docs, text_col)
@@ -181,8 +212,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def names(lines: Column) -> Column:
         """Families that single lines of a sentence name, and those that only lines together do."""
-        runs = F.flatten(F.transform(lines, lambda _, i: F.transform(
-            F.sequence(F.lit(2), F.lit(WRAPPED)), lambda n: F.array_join(F.slice(lines, i + 1, n), " "))))
+        runs = wrapped_runs(lines)
         wrapped = F.when(F.size(lines) > 1, F.transform(F.filter(F.array_distinct(runs), has_key), name)).otherwise(F.array().cast("array<string>"))
         single = F.transform(F.filter(lines, has_key), name)
         return F.transform(F.array(F.struct(single.alias("single"), F.array_distinct(known(wrapped)).alias("wrapped"))), lambda x: F.transform(
