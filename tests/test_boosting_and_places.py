@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.operators.boosting import best_round, fit_boosted, load_boosted, macro_f1
+from foldwise.operators.boosting import Tree, _walk, best_round, fit_boosted, fit_packed, load_boosted, macro_f1, pack_rows
 from foldwise.operators.drift import level_histogram, match_shifts, remove_drift
 from foldwise.operators.geo import EARTH_KM, geo_clusters, geo_features
 from foldwise.plans.housing import geo_cluster_features, house_value_model
@@ -123,3 +123,25 @@ def test_house_values_beat_the_mean(spark, sf, tmp_path):
 @pytest.mark.parametrize("job", [signal_drift_removal, signal_channel_classifier, house_value_model, geo_cluster_features])
 def test_odd_tables_run(spark, odd, job):
     job(spark, odd).write.format("noop").mode("overwrite").save()
+
+
+def test_packed_rows_serve_fits_by_some_features(rings):
+    outer = F.array((F.col("c") != 2).cast("double"), (F.col("c") == 2).cast("double"))
+    packed = pack_rows(rings, ["b", "a"], outer, 2, "fold")
+    some = fit_packed(packed, ["a"], range(3), rounds=4, patience=None, depth=3)
+    alone = fit_boosted(rings, ["a"], outer, 2, "fold", folds=range(3), rounds=4, patience=None, depth=3)
+    assert [len(t) for t in some.trees] == [4, 4, 4] and some.scores == []
+    scored = packed.scored(some).toPandas()
+    direct = rings.select("fold", alone.score("fold")[1].alias("p")).toPandas()
+    assert np.allclose(np.sort(scored["p"]), np.sort(direct["p"])) and len(scored) == 1500
+
+
+def test_trees_send_each_row_by_its_own_nodes():
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 9, (3, 200)).astype(np.uint8)
+    tree = Tree(np.array([0, 1, 2, 2, 0, 1, 1]), np.array([4, 3, 255, 6, 2, 1, 255]))
+    for row, leaf in zip(x.T, _walk(x, tree, 3)):
+        node = 0
+        for _ in range(3):
+            node = 2 * node + 1 + int(row[tree.feature[node]] > tree.cut[node])
+        assert leaf == node - 7
