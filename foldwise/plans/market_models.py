@@ -8,6 +8,10 @@ so no row explains the model that was fitted on it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -78,33 +82,98 @@ def partial_dependence(spark: SparkSession, data_dir: str, feature: str = "f_0",
                                                      F.count(F.lit(1)).alias("n_rows"))
 
 
-def era_cv_score(df: DataFrame, features, k: int = 3) -> float:
-    """Mean per-era correlation of out-of-fold predictions over ``k`` contiguous era
-    blocks (each block predicted by a model fitted on the others)."""
-    scored = None
-    for f in range(k):
-        model = linear_model(features).fit(df.where(F.col("__block") != f))
-        part = model.transform(df.where(F.col("__block") == f)).select(ERA, "target", "prediction")
-        scored = part if scored is None else scored.unionByName(part)
-    per = scored.groupBy(ERA).agg(guarded_pearson("prediction", "target").alias("c"))
-    return per.agg(F.avg("c")).first()[0]
+def era_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per era and block, the summed products of a one and ``columns`` with each other, as one matrix.
+
+    Rows with a missing value take no part.
+    """
+    columns, size = list(columns), len(columns) + 1
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for key, rows in batch.dropna().groupby([ERA, "__block"]):
+                z = np.column_stack([np.ones(len(rows)), rows[columns].to_numpy(np.float64)])
+                totals[key] = totals.get(key, 0) + z.T @ z
+        yield pd.DataFrame([(*key, total.tobytes()) for key, total in totals.items()], columns=[ERA, "__block", "sums"])
+
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum([np.frombuffer(m) for m in parts["sums"]], axis=0)
+        return parts.iloc[:1].assign(sums=[total.reshape(size, size).tobytes()])
+
+    schema = f"{ERA} long, __block int, sums binary"
+    rows = df.select(ERA, "__block", *[F.col(c).cast("double").alias(c) for c in columns])
+    return rows.mapInPandas(add_up, schema).groupBy(ERA, "__block").applyInPandas(merge, schema)
+
+
+def block_moments(eras: DataFrame, k: int) -> np.ndarray:
+    """The moments of each of the ``k`` blocks: one small matrix per task and block reaches the driver."""
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block, rows in batch.groupby("__block"):
+                yield pd.DataFrame({"__block": [block], "sums": [np.sum([np.frombuffer(m) for m in rows["sums"]], axis=0).tobytes()]})
+
+    found = eras.select("__block", "sums").mapInPandas(add_up, "__block int, sums binary").collect()
+    parts = [[np.frombuffer(r["sums"]) for r in found if r["__block"] == f] for f in range(k)]
+    size = max((len(m) for ms in parts for m in ms), default=1)
+    return np.stack([np.sum([np.zeros(size), *ms], axis=0).reshape(int(size**0.5), -1) for ms in parts])
+
+
+def spread(moments: np.ndarray) -> np.ndarray:
+    """Covariances of all columns; what only rounding has left counts as none."""
+    n = max(moments[0, 0], 1.0)
+    out = moments / n - np.outer(moments[0], moments[0]) / n**2
+    flat = np.diag(out) <= 1e-12 * np.diag(moments) / n
+    out[flat], out[:, flat] = 0.0, 0.0
+    return out
+
+
+def linear_weights(moments: np.ndarray, at: Sequence[int], reg: float = 1e-3) -> np.ndarray:
+    """Coefficients of ``linear_model`` for the columns ``at``, with the last column as target."""
+    cov = spread(moments)
+    sd = np.sqrt(np.diag(cov))
+    scale, y = np.where(sd[at] > 0, sd[at], 1.0), sd[-1] or 1.0
+    alike = cov[np.ix_(at, at)] / np.outer(scale, scale) + reg / y * np.eye(len(at))
+    return np.linalg.solve(alike, cov[at, -1] / (scale * y)) * y / scale
+
+
+def era_cv_score(eras: DataFrame, blocks: np.ndarray, at: Sequence[int]) -> float:
+    """Mean per-era correlation of out-of-fold predictions over contiguous era blocks (each
+    block predicted by a model fitted on the others), from the moments of eras and blocks."""
+    weights = [linear_weights(blocks.sum(axis=0) - b, at) for b in blocks]
+
+    def correlate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for block, sums in zip(batch["__block"], batch["sums"]):
+                m = np.frombuffer(sums)
+                cov, w = spread(m.reshape(int(len(m) ** 0.5), -1)), weights[block]
+                size = np.sqrt(max(w @ cov[np.ix_(at, at)] @ w, 0.0) * cov[-1, -1])
+                out.append(float(w @ cov[at, -1] / size) if size > 0 else None)
+            yield pd.DataFrame({"c": pd.Series(out, dtype="object")})
+
+    return eras.mapInPandas(correlate, "c double").agg(F.avg("c")).first()[0]
 
 
 def backward_select(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """One ordered pass over the features: each is dropped when the cross-validated
-    score without it is strictly higher than the current score."""
+    score without it is strictly higher than the current score.
+
+    Linear fits and their correlations need only the summed products of the columns, so the
+    rows are read once, however many features are tried."""
     df = panel(spark, data_dir)
     bounds = df.agg(F.min(ERA).alias("__lo"), F.max(ERA).alias("__hi"))
     df = with_scalars(df, bounds).withColumn(
         "__block", F.least(F.floor((F.col(ERA) - F.col("__lo")) * k / (F.col("__hi") - F.col("__lo") + 1)),
                            F.lit(k - 1)).cast("int")).drop("__lo", "__hi")
-    df = cut_lineage(df.select(ERA, "__block", "target", *FEATURES))
+    eras = cut_lineage(era_moments(df, [*FEATURES, "target"]))
+    blocks, place = block_moments(eras, k), {c: i for i, c in enumerate(FEATURES, start=1)}
     kept = list(FEATURES)
-    best = era_cv_score(df, kept, k)
+    best = era_cv_score(eras, blocks, list(place.values()))
     log = [(0, None, best, False, len(kept))]
     for i, c in enumerate(FEATURES, start=1):
         trial = [x for x in kept if x != c]
-        s = era_cv_score(df, trial, k) if trial else float("-inf")
+        s = era_cv_score(eras, blocks, [place[x] for x in trial]) if trial else float("-inf")
         dropped = s > best
         if dropped:
             kept, best = trial, s

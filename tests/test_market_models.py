@@ -24,3 +24,16 @@ def test_partial_dependence_has_every_point(spark, sf):
     rows = out.collect()
     assert sorted(r["point"] for r in rows) == list(range(30))
     assert len({r["n_rows"] for r in rows}) == 1
+
+
+def test_scores_from_moments_match_fitted_models(spark, sf):
+    df = panel(spark, sf).withColumn("__block", (F.col("time_id") % 3).cast("int")).cache()
+    some = FEATURES[2:7]
+    scored = None
+    for f in range(3):
+        part = M.linear_model(some).fit(df.where(F.col("__block") != f)).transform(df.where(F.col("__block") == f))
+        scored = part if scored is None else scored.unionByName(part)
+    per = scored.groupBy("time_id").agg(M.guarded_pearson("prediction", "target").alias("c"))
+    eras = M.era_moments(df, [*FEATURES, "target"])
+    ours = M.era_cv_score(eras, M.block_moments(eras, 3), [3, 4, 5, 6, 7])
+    assert abs(ours - per.agg(F.avg("c")).first()[0]) < 1e-6
