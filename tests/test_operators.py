@@ -40,6 +40,16 @@ def test_interpolate_linear(spark):
     assert ordered(out, "x") == [1, 1, 2, 3, 3]
 
 
+def test_interpolation_spreads_series_over_tasks(spark):
+    df = spark.range(40).select((F.col("id") * 3).alias("k"), F.explode(F.array(F.lit(0), F.lit(30))).alias("day"))
+    df = df.select("k", F.expr("timestampadd(DAY, day, TIMESTAMP_NTZ'2016-01-01 00:00:00')").alias("ts"), F.col("day").cast("double").alias("x"))
+    grid = repair.complete_time_grid(df, ["k"], "ts")
+    out = repair.interpolate_linear(grid, ["k"], F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ'2016-01-01 00:00:00', ts)"), ["x"])
+    sizes = out.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("x")).collect()
+    assert sum(r["n"] for r in sizes) == 40 * 721 and sum(r["x"] for r in sizes) == pytest.approx(40 * 721 * 15)
+    assert max(r["n"] for r in sizes) < 20 * 721
+
+
 def test_rolling_centered(spark):
     out = windows.rolling_centered(series(spark, [1.0, 2, 3, 4, 5]), ["k"], ["t"], "x", 4, "m")
     assert ordered(out, "m") == [None, None, 2.5, 3.5, None]
