@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise.operators.metrics import roc_auc
+from foldwise.operators.models import cut_evenly
 from foldwise.operators.networks import fit_networks
 from foldwise.plans.energy import energy_training_table
 from foldwise.plans.energy_forests import energy_future_forecast, split_history
@@ -54,3 +55,9 @@ def test_series_of_three_rows_is_fitted(spark):
 @pytest.mark.parametrize("job", [energy_future_forecast, pseudo_label_ensemble])
 def test_odd_tables_run(spark, odd, job):
     job(spark, odd).write.format("noop").mode("overwrite").save()
+
+
+def test_rows_of_a_fit_are_read_in_bounded_parts(spark):
+    alike = spark.range(5000).select(F.lit(1.0).alias("x")).repartition("x")
+    parts = [r["count"] for r in cut_evenly(alike, 5000, most=500).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 5000 and max(parts) <= 600
