@@ -129,6 +129,31 @@ def test_numpy_pair_features_match_spark(spark):
 
 def test_retrieval_classify_scores_every_query(spark, sf):
     out = E.retrieval_classify(spark, sf).collect()
-    q = E.query_side(E.usable(spark, sf)).count()
+    q = E.query_side(E.usable(spark, sf), 50).count()
     assert len(out) == q
     assert all(0.0 <= r["score_0"] <= 1.0 and 0.0 <= r["score_1"] <= 1.0 for r in out)
+
+
+def test_pair_scores_cover_every_block_but_the_row_itself(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(60, 8)).astype(np.float32).astype(float)
+    df = spark.createDataFrame([(i, v.tolist(), i % 2) for i, v in enumerate(x)], "vec_id long, embedding array<double>, cls int")
+    w = np.linspace(-1, 1, 7)
+    got = vectors.mean_pair_scores(df.where("vec_id < 20"), df, w.tolist(), 0.1, query_block=6, example_block=9).collect()
+    assert len(got) == 40
+    for r in got:
+        others = [i for i in range(60) if i % 2 == r["cls"] and i != r["query_id"]]
+        p = 1 / (1 + np.exp(-(vectors.pair_summary_numpy(x[r["query_id"]], x[others]) @ w + 0.1)))
+        assert abs(r["mean_score"] - p.mean()) < 1e-5
+
+
+def test_neighbours_are_found_across_blocks(spark):
+    x = np.random.default_rng(6).normal(size=(80, 4))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = vectors.knn_search(df, df, 3, query_block=20, index_block=30).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    near = np.argsort(((x[:, None] - x[None]) ** 2).sum(axis=2), axis=1)[:, :3]
+    assert {(r["query_id"], r["rank"], r["neighbor_id"]) for r in got} == {(i, k + 1, int(j)) for i in range(80) for k, j in enumerate(near[i])}
