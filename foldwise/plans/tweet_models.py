@@ -1,17 +1,17 @@
 """Cross-validated text classifier for short posts with a tuned decision threshold.
 
-The text model is an MLlib pipeline (tokens, hashed term counts, inverse document
-frequency, logistic regression) fitted per fold on the other folds; the vocabulary
-is hashed, so no fitted dictionary grows with the corpus.  The threshold is chosen
-on the pooled out-of-fold scores.
+Tokens and hashed term counts need no fitting, so they are made once.  The text model
+(inverse document frequency and logistic regression of MLlib) is fitted per fold on the other
+folds; the vocabulary is hashed, so no fitted dictionary grows with the corpus.  The
+threshold is chosen on the pooled out-of-fold scores.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -27,18 +27,29 @@ from foldwise.session import cut_lineage
 K = 5
 
 
-def text_pipeline(reg: float = 0.01, features: int = 1 << 16) -> Pipeline:
-    """Lower-cased word tokens and word pairs, hashed counts weighted by IDF, and an
-    L2-regularized logistic regression."""
+def hashed_counts(df: DataFrame, features: int = 1 << 16) -> DataFrame:
+    """Hashed counts of lower-cased word tokens (``tf1``) and word pairs (``tf2``) of ``input``."""
     tok = RegexTokenizer(inputCol="input", outputCol="words", pattern="[^\\w#@']+", toLowercase=True)
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
     tf1 = HashingTF(inputCol="words", outputCol="tf1", numFeatures=features)
     tf2 = HashingTF(inputCol="pairs", outputCol="tf2", numFeatures=features)
+    return PipelineModel(stages=[tok, pairs, tf1, tf2]).transform(df).drop("input", "words", "pairs")
+
+
+def text_vectors(weights: PipelineModel, df: DataFrame) -> DataFrame:
+    """Weighted counts as ``features``, without the assembler's notes on each of their many
+    positions: those would be sent along with every task of every optimizer step."""
+    return weights.transform(df).withColumn("features", F.col("features").alias("features", metadata={}))
+
+
+def fit_text_model(train: DataFrame, reg: float = 0.01) -> tuple[PipelineModel, LogisticRegressionModel]:
+    """Weights of hashed counts by IDF, and an L2-regularized logistic regression on them."""
     idf1 = IDF(inputCol="tf1", outputCol="idf1", minDocFreq=2)
     idf2 = IDF(inputCol="tf2", outputCol="idf2", minDocFreq=2)
     asm = VectorAssembler(inputCols=["idf1", "idf2"], outputCol="features")
+    weights = Pipeline(stages=[idf1, idf2, asm]).fit(train)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=30)
-    return Pipeline(stages=[tok, pairs, tf1, tf2, idf1, idf2, asm, lr])
+    return weights, lr.fit(cut_lineage(text_vectors(weights, train).select("features", "label")))
 
 
 def model_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -49,11 +60,11 @@ def model_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
 
 
 def oof_text_scores(df: DataFrame) -> DataFrame:
-    """Out-of-fold probability of every post from a pipeline fitted on the other folds."""
-    outs = []
+    """Out-of-fold probability of every post from a model fitted on the other folds."""
+    df, outs = cut_lineage(hashed_counts(fit_partitions(df))), []
     for k in range(K):
-        model = text_pipeline().fit(fit_partitions(df.where(F.col("fold") != k)))
-        outs.append(model.transform(df.where(F.col("fold") == k)).select(
+        weights, model = fit_text_model(df.where(F.col("fold") != k))
+        outs.append(model.transform(text_vectors(weights, df.where(F.col("fold") == k))).select(
             "id", "fold", "target", vector_to_array("probability")[1].alias("score")))
     out = outs[0]
     for o in outs[1:]:
