@@ -22,18 +22,20 @@ def forward(x: np.ndarray, w: Weights) -> tuple[np.ndarray, np.ndarray]:
 
 def train_pass(x: np.ndarray, y: np.ndarray, w: Weights, rate: float, rng: np.random.Generator, batch: int = 256) -> Weights:
     """One pass of Adam over shuffled rows; ``y`` may be any probability."""
-    w, m, v = [p.copy() for p in w], [0 * p for p in w], [0 * p for p in w]
+    flat = np.concatenate([p.ravel() for p in w])
+    m, v = np.zeros_like(flat), np.zeros_like(flat)
+    w = [part.reshape(p.shape) for part, p in zip(np.split(flat, np.cumsum([p.size for p in w])[:-1]), w)]  # views of flat
     order = rng.permutation(len(x))
+    x, y = x[order], y[order]
     for step, at in enumerate(range(0, len(x), batch), 1):
-        rows = order[at : at + batch]
-        hidden, p = forward(x[rows], w)
-        miss = (p - y[rows]) / len(rows)
+        rows, told = x[at : at + batch], y[at : at + batch]
+        hidden, p = forward(rows, w)
+        miss = (p - told) / len(rows)
         back = np.outer(miss, w[2]) * (hidden > 0)
-        slopes = [x[rows].T @ back + 1e-4 * w[0], back.sum(axis=0), hidden.T @ miss + 1e-4 * w[2], miss.sum(keepdims=True)]
-        for p_, s, m_, v_ in zip(w, slopes, m, v):
-            m_ += 0.1 * (s - m_)
-            v_ += 0.001 * (s**2 - v_)
-            p_ -= rate * (m_ / (1 - 0.9**step)) / (np.sqrt(v_ / (1 - 0.999**step)) + 1e-8)
+        s = np.concatenate([(rows.T @ back + 1e-4 * w[0]).ravel(), back.sum(axis=0), hidden.T @ miss + 1e-4 * w[2], miss.sum(keepdims=True)])
+        m += 0.1 * (s - m)
+        v += 0.001 * (s**2 - v)
+        flat -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return w
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.operators.joins import with_scalars
-from foldwise.operators.ranks import hash_key, ordinal_rank
+from foldwise.operators.ranks import hash_key, hash_ranges, ordinal_rank
 
 
 def stratified_kfold(df: DataFrame, id_col: str, strata: Sequence[str], k: int = 5, seed: int = 0,
@@ -21,7 +21,7 @@ def stratified_kfold(df: DataFrame, id_col: str, strata: Sequence[str], k: int =
     stratum and deal ranks round-robin, so fold sizes differ by at most one and the
     first ``n mod k`` folds hold the extra rows."""
     keyed = df.withColumn("__h", hash_key(seed, id_col))
-    r = ordinal_rank(keyed, list(strata), ["__h", id_col], "__r", few_groups=few_groups)
+    r = ordinal_rank(keyed, list(strata), ["__h", id_col], "__r", few_groups=few_groups, ranges=hash_ranges("__h"))
     return r.withColumn(out, F.pmod(F.col("__r") - 1, F.lit(k)).cast("int")).drop("__h", "__r")
 
 
@@ -40,7 +40,7 @@ def kfold(df: DataFrame, id_col: str, k: int = 5, seed: int | None = 0, order: s
 def sample_by_class(df: DataFrame, id_col: str, y: str, shares: dict, seed: int = 0) -> DataFrame:
     """Exactly ``round(p n)`` rows (half to even) of each class, without replacement."""
     keyed = df.withColumn("__h", hash_key(seed, id_col))
-    r = ordinal_rank(keyed, [y], ["__h", id_col], "__r")
+    r = ordinal_rank(keyed, [y], ["__h", id_col], "__r", ranges=hash_ranges("__h"))
     sizes = df.groupBy(y).agg(F.count(F.lit(1)).alias("__n"))
     share = F.create_map(*[x for k, v in shares.items() for x in (F.lit(k), F.lit(float(v)))])
     sizes = sizes.withColumn("__keep", F.bround(F.col("__n") * share[F.col(y)], 0))

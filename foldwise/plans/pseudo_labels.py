@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators.boosting import fit_boosted
-from foldwise.operators.encoders import target_encode, target_encode_oof
+from foldwise.operators.encoders import target_encode_all, target_encode_oof
 from foldwise.operators.networks import fit_networks
 from foldwise.operators.splits import stratified_kfold
 from foldwise.plans.categorical import rows
@@ -28,10 +28,8 @@ def pseudo_label_ensemble(spark: SparkSession, data_dir: str, out_dir: str | Non
     df = stateless_codes(rows(spark, data_dir)).withColumn("known", F.pmod("id", F.lit(5)) != 4)
     label = F.when(F.col("known"), F.col("target").cast("double"))
     df = df.select("id", "known", label.alias("label"), *NUMERIC, *CATEGORICAL)
-    labelled = stratified_kfold(df.where("known"), "id", ["label"], 5, seed=3)
-    hidden = df.where("NOT known")
-    for c in CATEGORICAL:
-        hidden = target_encode(labelled, hidden, c, "label", f"te_{c}", 50, 5)
+    labelled = cut_lineage(stratified_kfold(df.where("known"), "id", ["label"], 5, seed=3))
+    hidden = target_encode_all(labelled, df.where("NOT known"), CATEGORICAL, "label", 50, 5)
     coded = target_encode_oof(labelled, CATEGORICAL, "label", "fold", 50, 5, "te_")
     coded, hidden = cut_lineage(coded.select("id", "label", *FEATURES)), cut_lineage(hidden.select("id", *FEATURES))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foldwise.operators.metrics import roc_auc
 from foldwise.operators.models import cut_evenly
 from foldwise.operators.networks import fit_networks
+from foldwise.operators.splits import stratified_kfold
 from foldwise.plans.energy import energy_training_table
 from foldwise.plans.energy_forests import energy_future_forecast, split_history
 from foldwise.plans.energy_models import series_forecast
@@ -61,3 +62,11 @@ def test_rows_of_a_fit_are_read_in_bounded_parts(spark):
     alike = spark.range(5000).select(F.lit(1.0).alias("x")).repartition("x")
     parts = [r["count"] for r in cut_evenly(alike, 5000, most=500).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(parts) == 5000 and max(parts) <= 600
+
+
+def test_folds_are_dealt_without_quantiles(spark):
+    df = spark.range(5000).withColumn("side", F.col("id") % 3 == 0)
+    dealt = stratified_kfold(df, "id", ["side"], 5, seed=4)
+    assert "percentile_approx" not in dealt._jdf.queryExecution().toString()
+    plain = {r["id"]: r["fold"] for r in stratified_kfold(df, "id", ["side"], 5, seed=4, few_groups=False).collect()}
+    assert {r["id"]: r["fold"] for r in dealt.collect()} == plain
